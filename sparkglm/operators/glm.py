@@ -498,6 +498,7 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
             if k in fixed_active:
                 active[k] = np.asarray(fixed_active[k], dtype=bool)
 
+    exact_step = fam.base == "gaussian" and lk.name == "identity"
     tri = _tri_index(p)
     dev_old: dict[tuple, float] = {}
     conv: dict[tuple, bool] = {k: False for k in keys}
@@ -578,6 +579,9 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
             if not first and k in dev_old and not conv[k]:
                 if abs(dev - dev_old[k]) / (abs(dev) + 0.1) < tol:
                     conv[k] = True
+            if not first and exact_step:
+                # Least squares: the first solve is exact, this pass only measures it.
+                conv[k] = True
             last[k] = dict(
                 beta_c=beta_c[k] if beta_c[k] is not None else new_b,
                 inv=inv, dev=dev, pear=r["_pear"], llv=r["_llv"] if llv is not None else None,
