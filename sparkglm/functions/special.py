@@ -106,13 +106,11 @@ def norm_ppf(p) -> Column:
     lower = _horner(ql, _AK_C) / (_horner(ql, _AK_D) * ql + F.lit(1.0))
     qu = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - p))
     upper = -_horner(qu, _AK_C) / (_horner(qu, _AK_D) * qu + F.lit(1.0))
+    # Rational approximation, relative error below 1.2e-9 over (0, 1).  A
+    # Newton refinement would nest the whole expression inside the normal
+    # CDF several times over, so it is left out to keep the plan small.
     x0 = F.when(p < lo, lower).when(p > 1.0 - lo, upper).otherwise(central)
-    # One Halley refinement: e = Phi(x0) - p, u = e * sqrt(2 pi) exp(x0^2 / 2).
-    e = F.when(p < 0.5, norm_cdf(x0) - p).otherwise(p - (F.lit(1.0) - norm_sf(x0)))
-    e = F.when(p < 0.5, e).otherwise(-e)
-    u = e * F.lit(SQRT_2PI) * F.exp(0.5 * x0 * x0)
-    x1 = x0 - u / (F.lit(1.0) + x0 * u / 2.0)
-    return F.when((p > 0.0) & (p < 1.0), x1)
+    return F.when((p > 0.0) & (p < 1.0), x0)
 
 
 def _shift_sum(x: Column, fn, k: int = 6) -> Column:
