@@ -493,6 +493,7 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
                 b0 = np.nan_to_num(np.asarray(start[k], dtype=float))
                 beta_c[k] = Ainv @ b0
     active: dict[tuple, np.ndarray] = {}
+    resolved: set = set()
     if fixed_active:
         for k in keys:
             if k in fixed_active:
@@ -573,8 +574,13 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
                 continue
             if k not in active:
                 active[k] = ~find_aliased(gram)
-            elif fixed_active and k in fixed_active:
-                pass
+            elif k not in resolved:
+                # A candidate's own columns may still be collinear in its group.
+                idx = np.flatnonzero(active[k])
+                sub_aliased = find_aliased(gram[np.ix_(idx, idx)])
+                active[k] = active[k].copy()
+                active[k][idx[sub_aliased]] = False
+            resolved.add(k)
             new_b, inv = solve_active(gram, rhs, active[k])
             if not first and k in dev_old and not conv[k]:
                 if abs(dev - dev_old[k]) / (abs(dev) + 0.1) < tol:

@@ -77,3 +77,28 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
     if d:
         return d
     return fallback
+
+
+def group_table(spark: SparkSession, fit, values, ddl: str) -> DataFrame:
+    """One row per fitted group: its keys followed by `values(g)` (a tuple).
+
+    The table has one row per group, so its size is the number of groups,
+    never the number of data rows.
+    """
+    key_fields = ", ".join(f"{k} {t.simpleString()}" for k, t in zip(fit.by, fit.key_types))
+    rows = [tuple(g.key) + tuple(values(g)) for g in fit.groups]
+    return frame(spark, rows, f"{key_fields}, {ddl}")
+
+
+def attach_groups(df: DataFrame, table: DataFrame, keys: list[str], n_groups: int, how: str = "inner") -> DataFrame:
+    """Join per-group values back to the rows; broadcast only while the group count is small."""
+    from ..operators.glm import BROADCAST_GROUP_LIMIT
+
+    side = F.broadcast(table) if n_groups <= BROADCAST_GROUP_LIMIT else table
+    return df.join(side, keys, how)
+
+
+def group_spread(df: DataFrame, keys: list[str], col: str) -> dict:
+    """Per group, whether `col` takes at least two distinct non-NULL values (min < max)."""
+    rows = df.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi")).collect()
+    return {tuple(r[k] for k in keys): (r["_lo"] is not None and r["_lo"] < r["_hi"]) for r in rows}

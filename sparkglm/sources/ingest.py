@@ -183,7 +183,7 @@ def cell_counts_with_exposure(spark: SparkSession, data_dir: str) -> tuple[DataF
     """Cell samples with cells scored; zero-exposure samples quarantined."""
     cc = read_table(spark, data_dir, "cell_counts")
     ok = cc.where(F.col("n_cells") > 0)
-    bad = cc.where(~(F.col("n_cells") > 0)).withColumn("reason", F.lit("zero_cells"))
+    bad = cc.where(~F.coalesce(F.col("n_cells") > 0, F.lit(False))).withColumn("reason", F.lit("zero_cells"))
     return ok, bad
 
 
@@ -191,7 +191,7 @@ def followups_with_exposure(spark: SparkSession, data_dir: str) -> tuple[DataFra
     """Follow-up years with positive exposure; the others quarantined."""
     fu = read_table(spark, data_dir, "followups")
     ok = fu.where(F.col("person_years") > 0)
-    bad = fu.where(~(F.col("person_years") > 0)).withColumn("reason", F.lit("zero_exposure"))
+    bad = fu.where(~F.coalesce(F.col("person_years") > 0, F.lit(False))).withColumn("reason", F.lit("zero_exposure"))
     return ok, bad
 
 
