@@ -49,7 +49,10 @@ ZERO_MEANS_MISSING = ["glucose", "bmi", "insulin", "triceps", "sbp"]
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per `key`: the row with the greatest `order` (exact repeats count once)."""
     cols = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+    # Ordering by `order` first and then every other column makes the pick
+    # deterministic even when two versions share the same `order` value.
+    rest = [c for c in cols if c != order]
+    picked = df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
