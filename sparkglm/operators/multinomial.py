@@ -49,7 +49,7 @@ class NewtonFit:
         return out
 
 
-def _newton(frame: DataFrame, q: int, contributions, start: np.ndarray, max_iter: int, tol: float) -> NewtonFit:
+def newton_maximise(frame: DataFrame, q: int, contributions, start: np.ndarray, max_iter: int, tol: float) -> NewtonFit:
     """Maximise sum of per-row log-likelihoods given (loglik, score, hessian) Column builders.
 
     `contributions(beta)` returns (ll Column, list of q score Columns,
@@ -154,7 +154,7 @@ def fit_multinomial(
         return ll, score, hess, N
 
     try:
-        fit = _newton(mf, q, contributions, np.zeros(q), max_iter, tol)
+        fit = newton_maximise(mf, q, contributions, np.zeros(q), max_iter, tol)
     finally:
         mf.unpersist()
     fit.names = [f"{k}:{terms[t][0]}" for k in range(1, K + 1) for t in range(p)]
@@ -238,7 +238,7 @@ def fit_proportional_odds(
         return F.log(L), s, hess, F.lit(1.0)
 
     try:
-        fit = _newton(mf, q, contributions, start, max_iter, tol)
+        fit = newton_maximise(mf, q, contributions, start, max_iter, tol)
     finally:
         mf.unpersist()
     fit.names = [f"theta{j}" for j in range(1, J)] + [t for t, _ in terms]
