@@ -42,7 +42,9 @@ def rank_rows(
     rows_per_bucket: int = 2_000_000,
     bucket_sample_error: float = 1e-3,
 ) -> DataFrame:
-    """1-based row number within `keys` by `order`, computed bucket by bucket.
+    """1-based row number within `keys` by ascending `order`, computed bucket by bucket.
+
+    `order` holds plain columns (ascending); the first one also cuts buckets.
 
     If `uniform` is given it must be the first sort key and lie in (0, 1): a
     group of n rows is cut into ceil(n / rows_per_bucket) equal-width slices
