@@ -74,6 +74,32 @@ def site_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Per-site cholesterol summary as SQL over the clean screenings.
+SITE_GROUP_SUMMARY_SQL = f"""
+SELECT site_code, count(*) AS n, count(chol) AS n_chol, avg(chol) AS mean_chol,
+  stddev_samp(chol) AS sd_chol, var_samp(chol) AS var_chol, sum(chol) AS sum_chol
+FROM ({ingest.CLEAN_SCREENINGS_SQL}) GROUP BY site_code
+"""
+
+# The three variance estimators of cholesterol per site, about a known mean of 220.
+VARIANCE_ESTIMATORS_SQL = f"""
+SELECT site_code, count(chol) AS n, var_pop(chol) AS var_n, var_samp(chol) AS var_n1,
+  avg((chol - 220.0) * (chol - 220.0)) AS var_known
+FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE chol IS NOT NULL GROUP BY site_code
+"""
+
+# Deaths and survivals summed over every location x period cell of the valid batches.
+CROSSTAB_SUMS_SQL = f"""
+WITH v AS ({ingest.VALID_DOSE_TRIALS_SQL}),
+cells AS (SELECT l.location, p.period FROM (SELECT DISTINCT location FROM v) l, (SELECT DISTINCT period FROM v) p)
+SELECT c.location, c.period, coalesce(sum(v.n_dead), 0) AS n_dead, coalesce(sum(v.n_alive), 0) AS n_alive,
+  coalesce(sum(v.n_total), 0) AS n_total,
+  CASE WHEN coalesce(sum(v.n_total), 0) > 0 THEN sum(v.n_alive) / sum(v.n_total) END AS surv_share
+FROM cells c LEFT JOIN v ON v.location = c.location AND v.period = c.period
+GROUP BY c.location, c.period
+"""
+
+
 def site_chol_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir).where(F.col("chol").isNotNull())
     q = s.groupBy("site_code").agg(F.percentile("chol", [0.25, 0.75]).alias("q"))

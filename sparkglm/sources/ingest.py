@@ -236,3 +236,53 @@ def merge_fixes(clean: DataFrame, fixes: DataFrame) -> tuple[DataFrame, DataFram
     )
     orphans = fixes.join(clean.select("screening_id"), "screening_id", "left_anti")
     return merged, orphans
+
+
+# The cleaning rule of `ingest_screenings` written as plain SQL over the raw
+# `screenings` and `sites` tables (DuckDB dialect): newest version per visit,
+# labels trimmed of white space and U+00A0 and case-folded, 0 codes to NULL,
+# unknown sites left out.
+CLEAN_SCREENINGS_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY screening_id ORDER BY recorded_at DESC) AS rn FROM screenings
+  ) WHERE rn = 1
+), norm AS (
+  SELECT
+    screening_id, subject_id,
+    upper(trim(site_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS site_code,
+    screened_at, recorded_at,
+    CASE lower(trim(sex, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)))
+      WHEN 'f' THEN 'F' WHEN 'female' THEN 'F' WHEN 'm' THEN 'M' WHEN 'male' THEN 'M' END AS sex,
+    age, height_in, weight_lb, CASE WHEN sbp <> 0 THEN sbp END AS sbp, dbp, chol, cigs,
+    upper(trim(behaviour_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS behaviour_type,
+    CASE WHEN lower(trim(arcus, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) IN ('absent', 'present')
+      THEN lower(trim(arcus, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) END AS arcus,
+    CASE WHEN glucose <> 0 THEN glucose END AS glucose,
+    CASE WHEN bmi <> 0 THEN bmi END AS bmi,
+    CASE WHEN insulin <> 0 THEN insulin END AS insulin,
+    CASE WHEN triceps <> 0 THEN triceps END AS triceps,
+    pregnancies, pedigree, sleep_total_h, sleep_rem_h,
+    CAST(CASE lower(trim(chd, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)))
+      WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS INTEGER) AS chd,
+    diabetes_test
+  FROM latest
+)
+SELECT * FROM norm WHERE site_code IN (SELECT site_code FROM sites)
+"""
+
+# `validate_dose_trials` as SQL: one row per trial_id, lab codes trimmed and
+# upper-cased, batches without a dose, with a negative count or without
+# organisms left out.
+VALID_DOSE_TRIALS_SQL = """
+WITH once AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY run_at) AS rn FROM dose_trials
+  ) WHERE rn = 1
+)
+SELECT trial_id,
+  upper(trim(lab_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS lab_code,
+  compound, conc, temp_c, location, period, n_dead, n_alive, n_dead + n_alive AS n_total, run_at
+FROM once
+WHERE conc IS NOT NULL AND n_dead >= 0 AND n_alive >= 0 AND n_dead + n_alive >= 1
+"""
