@@ -650,65 +650,63 @@ def fit_negbin_ml(
     response,
     terms: list[tuple[str, Column]],
     offset=None,
-    max_outer: int = 25,
-    tol: float = 1e-8,
+    max_iter: int = 50,
+    tol: float = 1e-10,
 ) -> tuple[GlmFit, float, float]:
-    """Alternate IRLS for beta at fixed theta and Newton steps for theta.
+    """Negative binomial regression with the shape theta estimated by maximum likelihood.
 
-    Returns (fit at the final theta, theta, standard error of theta).  The
-    theta score and information need digamma and trigamma per row; they are
-    Column expressions, so each Newton step is one more aggregation.
+    Starts from the Poisson fit and a moment estimate of theta, then takes
+    joint Newton steps on (beta, theta) with the exact score and Hessian; each
+    step is one aggregation.  A last IRLS pass at the final theta returns the
+    usual fit object.  Returns (fit, theta, standard error of theta).
     """
+    from .multinomial import newton_maximise
+
     mf = model_frame(df, response, terms, None, offset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pois = fit_glm(None, None, terms, "poisson", "log", prepared=mf)
         g = pois.single()
-        names = [t for t, _ in terms]
-        xs = [F.col(f"_x{j}") for j in range(len(names))]
-        y = F.col("_y")
-
-        def mu_col(beta):
-            eta = F.col("_off")
-            for j, b in enumerate(beta):
-                if np.isfinite(b):
-                    eta = eta + F.lit(float(b)) * xs[j]
-            return F.exp(eta)
+        active = np.flatnonzero(~g.aliased)
+        xs = [F.col(f"_x{j}") for j in active]
+        y, off = F.col("_y"), F.col("_off")
+        k = len(active)
+
+        def eta_of(beta):
+            eta = off
+            for b, x in zip(beta, xs):
+                eta = eta + F.lit(float(b)) * x
+            return eta
 
-        # Moment start: theta = n / sum((y / mu - 1)^2).
-        r = mf.select((y / mu_col(g.beta) - 1.0).alias("_q")).agg(F.sum(F.col("_q") ** 2).alias("s"), F.count("*").alias("n")).collect()[0]
-        theta = r["n"] / r["s"] if r["s"] else 1.0
-        beta = g.beta
-        fit = pois
-        prev_ll = None
-        th_se = float("nan")
-        for _ in range(max_outer):
-            fit = fit_glm(None, None, terms, Family("negbin", theta), "log", prepared=mf, start={(): beta})
-            beta = fit.single().beta
-            mu = mu_col(beta)
-            th = F.lit(float(theta))
-            for _inner in range(25):
-                th = F.lit(float(theta))
-                row = mf.select(y.alias("y"), mu.alias("mu")).agg(
-                    F.sum(digamma(F.col("y") + th) - digamma(th) + F.log(th) + 1.0
-                          - F.log(th + F.col("mu")) - (F.col("y") + th) / (th + F.col("mu"))).alias("score"),
-                    F.sum(trigamma(F.col("y") + th) - trigamma(th) + F.lit(1.0) / th
-                          - F.lit(2.0) / (th + F.col("mu")) + (F.col("y") + th) / ((th + F.col("mu")) ** 2)).alias("hess"),
-                ).collect()[0]
-                step = -row["score"] / row["hess"] if row["hess"] else 0.0
-                new_theta = theta + step
-                while new_theta <= 0:
-                    step /= 2.0
-                    new_theta = theta + step
-                th_se = math.sqrt(-1.0 / row["hess"]) if row["hess"] and row["hess"] < 0 else float("nan")
-                done = abs(step) < 1e-10 * max(1.0, theta)
-                theta = new_theta
-                if done:
-                    break
-            ll = fit.single().loglik
-            if prev_ll is not None and abs(ll - prev_ll) < tol * (abs(ll) + 0.1):
-                break
-            prev_ll = ll
-        fit = fit_glm(None, None, terms, Family("negbin", theta), "log", prepared=mf, start={(): beta})
+        mu0 = F.exp(eta_of(g.beta[active]))
+        r = mf.select((y / mu0 - 1.0).alias("_q")).agg(F.sum(F.col("_q") ** 2).alias("s"), F.count("*").alias("n")).collect()[0]
+        theta0 = r["n"] / r["s"] if r["s"] else 1.0
+
+        def contributions(par):
+            beta, th = par[:k], F.lit(float(par[k]))
+            mu = F.exp(eta_of(beta))
+            tm = th + mu
+            ll = lgamma(y + th) - lgamma(th) - lgamma(y + 1.0) + th * F.log(th / tm) + xlogy(y, mu / tm)
+            ll = F.when(th > 0, ll)
+            d_eta = th * (y - mu) / tm
+            score = [d_eta * x for x in xs]
+            score.append(digamma(y + th) - digamma(th) + F.log(th / tm) + (mu - y) / tm)
+            h_eta = -th * mu * (th + y) / (tm * tm)
+            h_eta_th = (y - mu) * mu / (tm * tm)
+            hess = {}
+            for i in range(k):
+                for j in range(i, k):
+                    hess[(i, j)] = h_eta * xs[i] * xs[j]
+                hess[(i, k)] = h_eta_th * xs[i]
+            hess[(k, k)] = trigamma(y + th) - trigamma(th) + F.lit(1.0) / th - F.lit(1.0) / tm - (mu - y) / (tm * tm)
+            return ll, score, hess, F.lit(1.0)
+
+        start = np.concatenate([g.beta[active], [theta0]])
+        joint = newton_maximise(mf, k + 1, contributions, start, max_iter, tol)
+        theta = float(joint.beta[k])
+        th_se = float(math.sqrt(joint.cov[k, k])) if joint.cov[k, k] > 0 else float("nan")
+        beta_full = np.zeros(len(terms))
+        beta_full[active] = joint.beta[:k]
+        fit = fit_glm(None, None, terms, Family("negbin", theta), "log", prepared=mf, start={(): beta_full})
         return fit, theta, th_se
     finally:
         mf.unpersist()
