@@ -100,6 +100,41 @@ GROUP BY c.location, c.period
 """
 
 
+# Region x behaviour type x outcome counts with every cell present.
+CROSSTAB_COUNTS_SQL = f"""
+WITH s AS (SELECT c.*, st.region FROM ({ingest.CLEAN_SCREENINGS_SQL}) c JOIN sites st USING (site_code)
+           WHERE c.behaviour_type IS NOT NULL AND c.chd IS NOT NULL),
+cells AS (SELECT r.region, b.behaviour_type, o.chd
+          FROM (SELECT DISTINCT region FROM sites) r, (SELECT DISTINCT behaviour_type FROM s) b,
+               (SELECT 0 AS chd UNION ALL SELECT 1) o)
+SELECT cells.region, cells.behaviour_type, cells.chd, count(s.screening_id) AS n
+FROM cells LEFT JOIN s ON s.region = cells.region AND s.behaviour_type = cells.behaviour_type AND s.chd = cells.chd
+GROUP BY cells.region, cells.behaviour_type, cells.chd
+"""
+
+# Cholesterol histogram per sex, bins of width 10 closed on the right.
+CHOL_HISTOGRAM_SQL = f"""
+SELECT sex, 10.0 * ceil(chol / 10.0) - 10.0 AS bin_lo, 10.0 * ceil(chol / 10.0) AS bin_hi, count(*) AS n
+FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE chol IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Ten highest cholesterol visits per site.
+TOP_CHOL_VISITS_SQL = f"""
+SELECT * FROM (
+  SELECT site_code, CAST(row_number() OVER (PARTITION BY site_code ORDER BY chol DESC, screening_id) AS INTEGER) AS rank_in_site,
+         screening_id, chol
+  FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE chol IS NOT NULL
+) WHERE rank_in_site <= 10
+"""
+
+# Interpolated cholesterol quartiles per site.
+SITE_CHOL_QUANTILES_SQL = f"""
+SELECT site_code, quantile_cont(chol, 0.25) AS q25, quantile_cont(chol, 0.75) AS q75,
+       quantile_cont(chol, 0.75) - quantile_cont(chol, 0.25) AS iqr
+FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE chol IS NOT NULL GROUP BY site_code
+"""
+
+
 def site_chol_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir).where(F.col("chol").isNotNull())
     q = s.groupBy("site_code").agg(F.percentile("chol", [0.25, 0.75]).alias("q"))

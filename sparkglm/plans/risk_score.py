@@ -17,6 +17,48 @@ from ..sources.tables import read_table
 from .common import grid_frame, risk_eta, risk_score, safe_div
 
 
+_ETA_SQL = "(-4.50161397 + 0.02520779 * height_in + 0.02312740 * cigs)"
+
+# Published risk score of every clean visit.
+SCORE_SCREENINGS_BATCH_SQL = f"""
+SELECT screening_id, site_code, height_in, cigs, chd, {_ETA_SQL} AS eta, 1.0 / (1.0 + exp(-{_ETA_SQL})) AS risk,
+  CAST(CASE WHEN 1.0 / (1.0 + exp(-{_ETA_SQL})) > 0.5 THEN 1 WHEN 1.0 / (1.0 + exp(-{_ETA_SQL})) <= 0.5 THEN 0 END AS INTEGER) AS predicted
+FROM ({ingest.CLEAN_SCREENINGS_SQL})
+"""
+
+_LABELLED_SQL = f"""
+SELECT chd, 1.0 / (1.0 + exp(-{_ETA_SQL})) AS risk FROM ({ingest.CLEAN_SCREENINGS_SQL})
+WHERE chd IS NOT NULL AND height_in IS NOT NULL AND cigs IS NOT NULL
+"""
+
+# Observed event rate against the score in ten equal-width bins.
+CALIBRATION_BINS_SQL = f"""
+SELECT CAST(least(floor(risk * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(risk) AS mean_risk, avg(chd) AS observed_rate
+FROM ({_LABELLED_SQL}) GROUP BY 1
+"""
+
+# Brier and logarithmic scores.
+PROBABILITY_SCORES_SQL = f"""
+SELECT count(*) AS n, avg((risk - chd) * (risk - chd)) AS brier,
+  sum(chd * ln(risk) + (1 - chd) * ln(1 - risk)) AS log_score
+FROM ({_LABELLED_SQL})
+"""
+
+# Confusion matrix at cutoff 0.5, a tie counting as negative.
+CONFUSION_AT_CUTOFF_SQL = f"""
+WITH c AS (
+  SELECT sum(CASE WHEN risk > 0.5 AND chd = 1 THEN 1 ELSE 0 END) AS tp,
+         sum(CASE WHEN risk > 0.5 AND chd = 0 THEN 1 ELSE 0 END) AS fp,
+         sum(CASE WHEN risk <= 0.5 AND chd = 0 THEN 1 ELSE 0 END) AS tn,
+         sum(CASE WHEN risk <= 0.5 AND chd = 1 THEN 1 ELSE 0 END) AS fn
+  FROM ({_LABELLED_SQL})
+)
+SELECT tp, fp, tn, fn, (tp + tn) / nullif(tp + fp + tn + fn, 0) AS accuracy, tp / nullif(tp + fn, 0) AS sensitivity,
+  tn / nullif(tn + fp, 0) AS specificity, tp / nullif(tp + fp, 0) AS ppv, tn / nullif(tn + fn, 0) AS npv
+FROM c
+"""
+
+
 def score_screenings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir)
     eta = risk_eta(F.col("height_in"), F.col("cigs"))
