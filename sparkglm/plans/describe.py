@@ -135,6 +135,27 @@ FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE chol IS NOT NULL GROUP BY site_code
 """
 
 
+# Level counts of the categorical columns, NULL as its own level.
+LEVEL_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS n FROM ({ingest.CLEAN_SCREENINGS_SQL}) GROUP BY {c}"
+    for c in ["site_code", "sex", "behaviour_type", "arcus"]
+)
+
+# Per-site 2 x 2 table of arcus against coronary events and its log odds ratio.
+ODDS_RATIO_BY_STRATUM_SQL = f"""
+WITH t AS (
+  SELECT site_code,
+    sum(CASE WHEN arcus = 'present' AND chd = 1 THEN 1 ELSE 0 END) AS a,
+    sum(CASE WHEN arcus = 'present' AND chd = 0 THEN 1 ELSE 0 END) AS b,
+    sum(CASE WHEN arcus = 'absent' AND chd = 1 THEN 1 ELSE 0 END) AS c,
+    sum(CASE WHEN arcus = 'absent' AND chd = 0 THEN 1 ELSE 0 END) AS d
+  FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE arcus IS NOT NULL AND chd IS NOT NULL GROUP BY site_code
+)
+SELECT site_code, a, b, c, d,
+  CASE WHEN a > 0 AND b > 0 AND c > 0 AND d > 0 THEN ln((a / b) / (c / d)) END AS log_or FROM t
+"""
+
+
 def site_chol_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir).where(F.col("chol").isNotNull())
     q = s.groupBy("site_code").agg(F.percentile("chol", [0.25, 0.75]).alias("q"))

@@ -19,6 +19,43 @@ from .common import frame, safe_div
 MAX_FACTOR_LEVELS = 10_000
 
 
+# Derived measures of every clean visit; NULL inputs or zero denominators give NULL.
+DERIVE_SCREENING_MEASURES_SQL = f"""
+SELECT screening_id,
+  CASE WHEN height_in <> 0 THEN 703.0 * weight_lb / (height_in * height_in) END AS bmi_calc,
+  sbp - dbp AS pulse_pressure,
+  CASE WHEN sleep_total_h <> 0 THEN sleep_rem_h / sleep_total_h END AS rem_share,
+  cigs > 0 AS smoker
+FROM ({ingest.CLEAN_SCREENINGS_SQL})
+"""
+
+# Missing count over the coronary model columns (NULL or NaN) for every clean visit.
+COMPLETE_CASE_FLAGS_SQL = f"""
+WITH m AS (
+  SELECT screening_id, CAST(
+    (chd IS NULL)::INT + (age IS NULL OR isnan(age))::INT + (height_in IS NULL OR isnan(height_in))::INT
+    + (weight_lb IS NULL OR isnan(weight_lb))::INT + (sbp IS NULL OR isnan(sbp))::INT + (dbp IS NULL OR isnan(dbp))::INT
+    + (chol IS NULL OR isnan(chol))::INT + (cigs IS NULL OR isnan(cigs))::INT + (behaviour_type IS NULL)::INT
+    + (arcus IS NULL)::INT AS INTEGER) AS n_missing
+  FROM ({ingest.CLEAN_SCREENINGS_SQL})
+)
+SELECT screening_id, n_missing, n_missing = 0 AS complete FROM m
+"""
+
+# Deaths and survivals pooled per compound and dose, with the empirical logit.
+EMPIRICAL_LOGITS_SQL = f"""
+SELECT compound, conc, count(*) AS n_batches, sum(n_dead) AS n_dead, sum(n_alive) AS n_alive,
+  ln((sum(n_dead) + 0.5) / (sum(n_alive) + 0.5)) AS elogit
+FROM ({ingest.VALID_DOSE_TRIALS_SQL}) GROUP BY compound, conc
+"""
+
+# Batches pooled per covariate pattern.
+COLLAPSE_COVARIATE_PATTERNS_SQL = f"""
+SELECT compound, conc, location, period, count(*) AS n_batches, sum(n_dead) AS n_dead, sum(n_alive) AS n_alive
+FROM ({ingest.VALID_DOSE_TRIALS_SQL}) GROUP BY compound, conc, location, period
+"""
+
+
 def derive_screening_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir)
     return s.select(

@@ -56,6 +56,16 @@ def sbp_terms() -> list:
     return [(INTERCEPT, F.lit(1.0)), ("age", F.col("age")), ("bmi", F.col("bmi"))]
 
 
+# Least-squares line of systolic pressure on age from centred sums.
+OLS_SIMPLE_FIT_SQL = f"""
+WITH r AS (SELECT sbp, age FROM ({ingest.CLEAN_SCREENINGS_SQL}) WHERE sbp IS NOT NULL AND age IS NOT NULL),
+m AS (SELECT count(*) AS n, avg(sbp) AS my, avg(age) AS mx FROM r),
+s AS (SELECT sum((age - mx) * (sbp - my)) AS sxy, sum((age - mx) * (age - mx)) AS sxx FROM r, m)
+SELECT n, my - (sxy / sxx) * mx AS intercept, sxy / sxx AS slope, my - (sxy / sxx) * mx + 50 * (sxy / sxx) AS fitted_at_50
+FROM m, s
+"""
+
+
 def ols_simple_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ingest.clean_screenings(spark, data_dir).where(F.col("sbp").isNotNull() & F.col("age").isNotNull())
     g = s.agg(
