@@ -49,6 +49,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def run_hash(words: np.ndarray) -> np.uint64:
+    """Hash of a sequence of word hashes, as `WordBatch.windows` gives it for a run of these words."""
+    up, _ = _power_tables(len(words))
+    return mix(np.array([np.sum(words * up[: len(words)], dtype=np.uint64)]))[0]
+
+
 class WordBatch:
     """Words of several texts in order.
 
