@@ -39,8 +39,10 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def _known(spans: DataFrame) -> DataFrame:
-    parts = F.transform(F.split("value", r"\."), lambda p: F.char_length(F.regexp_replace(p, "^0+", "")) * 1000 + F.coalesce(F.right(p, F.lit(3)).try_cast("int"), F.lit(999)))
-    valid = F.when(F.col("kind") == "ip", F.forall(parts, lambda p: p <= 3255)).when(F.col("kind") == "card", passes_luhn(digits_of(F.col("value")))).otherwise(True)
+    """Without IP addresses that have a part over 255 and card numbers with a wrong check digit."""
+    up_to_255 = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
+    parts_fit = F.forall(F.split("value", r"\."), lambda part: part.rlike(up_to_255))
+    valid = F.when(F.col("kind") == "ip", parts_fit).when(F.col("kind") == "card", passes_luhn(digits_of(F.col("value")))).otherwise(True)
     return spans.where(valid)
 
 
