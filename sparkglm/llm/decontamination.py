@@ -16,6 +16,7 @@ document is searched around the places where it has such a piece.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,45 +100,53 @@ class Items:
         self.pieces = {length: np.array(sorted(rows), np.dtype([("hash", np.uint64), ("item", np.int64), ("start", np.int64)])) for length, rows in pieces.items()}
 
 
-def _search(items: Items):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, words in word_batches(batch.column(1), fold_case=True):
-                pairs = [np.zeros((2, 0), np.int64)]
-                for length, pieces in items.pieces.items():
-                    hashes, at = words.windows(length)
-                    low = np.searchsorted(pieces["hash"], hashes)
-                    count = np.searchsorted(pieces["hash"], hashes, "right") - low
-                    hit = np.flatnonzero(count)
-                    place = np.repeat(low[hit], count[hit]) + np.arange(count[hit].sum()) - np.repeat(np.cumsum(count[hit]) - count[hit], count[hit])
-                    start, item = np.repeat(at[hit], count[hit]) - pieces["start"][place], pieces["item"][place]
-                    # Edits before the piece may have moved it, by one word each.
-                    most = items.edits[item]
-                    shift = np.arange((2 * most + 1).sum()) - np.repeat(np.cumsum(2 * most + 1) - 2 * most - 1, 2 * most + 1) - np.repeat(most, 2 * most + 1)
-                    text = np.repeat(np.searchsorted(words.first, np.repeat(at[hit], count[hit]), "right") - 1, 2 * most + 1)
-                    start, item = np.repeat(start, 2 * most + 1) + shift, np.repeat(item, 2 * most + 1)
-                    inside = (start >= words.first[text]) & (start + items.sizes[item] <= words.first[text + 1])
-                    pairs.append(np.stack([start[inside], item[inside]]))
-                start, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
-                found = [np.zeros((3, 0), np.int64)]
-                for size in np.unique(items.sizes[item]):
-                    same = items.sizes[item] == size
-                    begin, which = start[same], item[same]
-                    windows = words.hashes[begin[:, None] + np.arange(size)]
-                    alike = (embed(windows) == items.signatures[which]).any(axis=1)
-                    begin, which, windows = begin[alike], which[alike], windows[alike]
-                    if len(begin):
-                        most = int(items.edits[which[0]])
-                        distance = edit_distances(windows, np.stack([items.words[i] for i in which]), most)
-                        near = distance <= most
-                        found.append(np.stack([begin[near], which[near], distance[near]]))
-                begin, which, distance = np.concatenate(found, axis=1)
-                text = np.searchsorted(words.first, begin, "right") - 1
-                yield pa.record_batch({"doc_id": pa.array(ids[row + text], from_pandas=True).cast(pa.int64()), "item_id": items.ids[which], "first_word": begin - words.first[text],
-                                       "n_words": items.sizes[which].astype(np.int64), "distance": distance})
-
-    return run
+def search(texts: pa.Array, items: Items) -> np.ndarray:
+    """Matches as rows of five: text, item, first word, size and distance."""
+    matches = [np.zeros((5, 0), np.int64)]
+    for row, words in word_batches(texts, fold_case=True):
+        pairs = [np.zeros((2, 0), np.int64)]
+        for length, pieces in items.pieces.items():
+            hashes, at = words.windows(length)
+            low = np.searchsorted(pieces["hash"], hashes)
+            count = np.searchsorted(pieces["hash"], hashes, "right") - low
+            hit = np.flatnonzero(count)
+            place = np.repeat(low[hit], count[hit]) + np.arange(count[hit].sum()) - np.repeat(np.cumsum(count[hit]) - count[hit], count[hit])
+            start, item = np.repeat(at[hit], count[hit]) - pieces["start"][place], pieces["item"][place]
+            # Edits before the piece may have moved it, by one word each.
+            most = items.edits[item]
+            shift = np.arange((2 * most + 1).sum()) - np.repeat(np.cumsum(2 * most + 1) - 2 * most - 1, 2 * most + 1) - np.repeat(most, 2 * most + 1)
+            text = np.repeat(np.searchsorted(words.first, np.repeat(at[hit], count[hit]), "right") - 1, 2 * most + 1)
+            start, item = np.repeat(start, 2 * most + 1) + shift, np.repeat(item, 2 * most + 1)
+            inside = (start >= words.first[text]) & (start + items.sizes[item] <= words.first[text + 1])
+            pairs.append(np.stack([start[inside], item[inside]]))
+        start, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        found = [np.zeros((3, 0), np.int64)]
+        for size in np.unique(items.sizes[item]):
+            same = items.sizes[item] == size
+            begin, which = start[same], item[same]
+            windows = words.hashes[begin[:, None] + np.arange(size)]
+            alike = (embed(windows) == items.signatures[which]).any(axis=1)
+            begin, which, windows = begin[alike], which[alike], windows[alike]
+            if len(begin):
+                most = int(items.edits[which[0]])
+                distance = edit_distances(windows, np.stack([items.words[i] for i in which]), most)
+                near = distance <= most
+                found.append(np.stack([begin[near], which[near], distance[near]]))
+        begin, which, distance = np.concatenate(found, axis=1)
+        text = np.searchsorted(words.first, begin, "right") - 1
+        matches.append(np.stack([row + text, which, begin - words.first[text], items.sizes[which], distance]))
+    return np.concatenate(matches, axis=1)
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark in blocks of `BLOCK` items, so that what executors get stays bounded."""
+    listed = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    n = listed.count()
+    part = F.lit(0) if n <= BLOCK else F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / BLOCK)
+    listed = listed.withColumn("block", part)
+    for block in range(max(1, -(-n // BLOCK))):
+        rows = listed.where(F.col("block") == block).collect()
+        yield Items([r.item_id for r in rows], [r.text for r in rows])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -151,19 +160,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The benchmark is searched in blocks of `BLOCK` items, each in one pass, so
     what is sent to the executors stays bounded.
     """
-    listed = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    ranked = listed.withColumn("block", F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / BLOCK)) if (n := listed.count()) > BLOCK else listed.withColumn("block", F.lit(0))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = None
-    for block in range(max(1, -(-n // BLOCK))):
-        rows = ranked.where(F.col("block") == block).collect()
-        items = Items([r.item_id for r in rows], [r.text for r in rows])
-        part = texts.mapInArrow(_search(items), "doc_id long, item_id long, first_word long, n_words long, distance long")
-        found = part if found is None else found.unionByName(part)
+
+    def matches(items: Items):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                text, item, first_word, n_words, distance = search(batch.column(1), items)
+                yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(text)), "item_id": items.ids[item], "first_word": first_word, "n_words": n_words, "distance": distance})
+
+        return run
+
+    parts = [texts.mapInArrow(matches(items), "doc_id long, item_id long, first_word long, n_words long, distance long") for items in _blocks(benchmark)]
+    found = reduce(DataFrame.unionByName, parts)
     best = F.min(F.struct("distance", "first_word", "n_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.first_word", "best.n_words", "best.distance")
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `contaminated` finds nothing."""
+    at = docs.columns.index("text")
+
+    def clean(items: Items):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                keep[search(batch.column(at), items)[0]] = False
+                yield batch.filter(pa.array(keep))
+
+        return run
+
+    for items in _blocks(benchmark):
+        docs = docs.mapInArrow(clean(items), docs.schema)
+    return docs
+
+
 def decontamination_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold benchmark items, and where."""
     return contaminated(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from sparkglm.llm.tables import durable
+
 #: Most copies of a document, and so the largest target in sizes of the source.
 MOST_COPIES = 3
 #: Ranges of the sampling order that running sums of one source are cut into.
@@ -44,35 +46,68 @@ def random_share(seed: int, *columns: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def mix_sources(docs: DataFrame, weights: list[float], seed: int = 1) -> DataFrame:
-    """Copies of each document in a mix of all sources by weight.
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _place(seed: int) -> Column:
+    """Place of a document in the sampling order of its source, from 0 to 1."""
+    drawn = random_share(seed, "doc_id", "size")
+    odds = (drawn / (1 - drawn)) / (F.col("chance") / (1 - F.col("chance")))
+    return F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0)
 
-    `docs` has doc_id, source and text; other columns are ignored.  Returns one
-    row per input row: doc_id, source, size (words), source_size, target (words,
-    of its source) and copies, 0 to `MOST_COPIES`.  The words taken from a source
-    differ from its target by half a document at most.  NULL is a source of its
-    own; texts without words have size 0 and come as often as is certain for
-    their source.  Repeated rows are sampled each for itself.
+
+def plan_mix(docs: DataFrame, weights: list[float], seed: int = 1) -> DataFrame:
+    """What to take from each source: one row per source.
+
+    Columns: source, source_size, target, whole (certain copies of every
+    document), chance (of one more) and last, the place in the sampling order up
+    to which documents are taken.  Words are summed by ranges of the order first,
+    and only the range that holds the last document is sorted.
     """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = durable(docs.select("doc_id", "source", _size().alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = targets.select(F.col("source").alias("of"), "source_size", "target", F.floor(ratio + 1e-12).alias("whole")).withColumn("rest", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    chance = F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)
-    drawn = random_share(seed, "doc_id", "size")
-    odds = (drawn / (1 - drawn)) / (chance / (1 - chance))
-    # The order as a number from 0 to 1; all of a source that needs no sample comes last.
-    rows = rows.withColumn("place", F.when(chance > 0, odds / (1 + odds)).otherwise(1.0)).withColumn("range", F.least(F.floor(F.col("place") * RANGES), F.lit(RANGES - 1)))
-    # Running sums by range keep a large source off a single task.
-    sums = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    earlier = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sums = sums.select(F.col("source").alias("of"), F.col("range").alias("in"), earlier.alias("earlier"))
-    rows = rows.join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in")))
-    order = Window.partitionBy("source", "range").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    plan = targets.withColumn("whole", F.floor(ratio + 1e-12).cast("int")).withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+    plan = durable(plan.withColumn("rest", F.col("chance") * F.col("source_size")))
+
+    of = plan.select(F.col("source").alias("of"), "chance", "rest")
+    rows = sized.where("size > 0").join(of, F.col("source").eqNullSafe(F.col("of"))).where("chance > 0").withColumn("place", _place(seed))
+    rows = rows.withColumn("range", F.least(F.floor(F.col("place") * RANGES), F.lit(RANGES - 1)))
+    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("source", "range").agg(F.sum("size").alias("words"), F.max("place").alias("end"), F.first("rest").alias("rest"))
+    sums = sums.withColumn("earlier", F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumn("before", F.max("end").over(earlier))
+    full = sums.where("earlier <= rest and rest < earlier + words").select(F.col("source").alias("in_source"), F.col("range").alias("in_range"), "earlier", "before")
+    inner = rows.join(full, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("range") == F.col("in_range")))
+    order = Window.partitionBy("source").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("earlier") + F.sum("size").over(order) - F.col("size") / 2
-    taken = (F.col("rest") > 0) & (F.col("size") > 0) & (middle <= F.col("rest"))
-    return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + taken.cast("int")).cast("int").alias("copies"))
+    last = inner.withColumn("taken", middle <= F.col("rest")).groupBy(F.col("source").alias("of")).agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("place"))), F.first("before"), F.lit(-1.0)).alias("last"))
+    return plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "source_size", "target", "whole", "chance", F.coalesce("last", F.lit(-1.0)).alias("last"))
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
+    """The rows of `docs` with size in words, their source's plan and copies, the times that the mix takes them.
+
+    Existing columns of these names are replaced.  The seed must be that of the plan.
+    """
+    added = ["size", "source_size", "target", "whole", "chance", "last", "copies"]
+    plan = durable(plan.withColumnRenamed("source", "of"))
+    sized = docs.drop(*added, "of").withColumn("size", _size())
+    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return rows.withColumn("copies", F.col("whole") + ((F.col("size") > 0) & (_place(seed) <= F.col("last"))).cast("int"))
+
+
+def mix_sources(docs: DataFrame, weights: list[float], seed: int = 1) -> DataFrame:
+    """Copies of each document in a mix of all sources by weight.
+
+    `docs` has doc_id, source and text.  Returns its rows and columns with size
+    (words), source_size, target (words, of its source) and copies, 0 to
+    `MOST_COPIES`.  The words taken from a source differ from its target by half
+    a document at most.  NULL is a source of its own; texts without words have
+    size 0 and come as often as is certain for their source.  Rows equal in
+    doc_id and size are taken or left together.
+    """
+    return with_copies(docs, plan_mix(docs, weights, seed), seed)
 
 
 def mixing_query(spark: SparkSession, sf_dir: str) -> DataFrame:

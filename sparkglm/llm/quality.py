@@ -174,25 +174,24 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     return fit(features, got["quality"].to_numpy()), fit(features, got["toxic"].to_numpy())
 
 
-def _judge(good: Classifier, toxic: Classifier):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = np.unique(np.concatenate([good.ids, toxic.ids]))
-        maybe = np.zeros(1 << _FILTER_BITS, bool)
-        maybe[used >> np.uint32(32 - _FILTER_BITS)] = True
-        for batch in batches:
-            for row, data, offsets in text_batches(batch.column(1)):
-                n = len(offsets) - 1
-                measures = text_measures(data, offsets, WordBatch(data, offsets))
-                words, owner, grams, gram_owner = gram_ids(data, offsets, WordBatch(data, offsets, fold_case=True))
-                keep_words, keep_grams = maybe[words >> np.uint32(32 - _FILTER_BITS)], maybe[grams >> np.uint32(32 - _FILTER_BITS)]
-                ids = np.concatenate([words[keep_words], grams[keep_grams]])
-                texts = np.concatenate([owner[keep_words], gram_owner[keep_grams]])
-                failed = (measures["n_words"] < 10) | (100 * measures["n_repeat_words"] > 20 * measures["n_words"])
-                p_good, p_toxic = good.probability(n, ids, texts), toxic.probability(n, ids, texts)
-                yield pa.record_batch({"doc_id": batch.column(0).slice(row, n), **measures, "base_failed": failed,
-                                       "kept": ~failed & (p_good >= GOOD) & (p_toxic < TOXIC), "p_good": p_good, "p_toxic": p_toxic})
-
-    return run
+def verdicts(texts: pa.Array, good: Classifier, toxic: Classifier) -> pa.RecordBatch:
+    """Measures, probabilities and verdict of each text."""
+    used = np.unique(np.concatenate([good.ids, toxic.ids])) >> np.uint32(32 - _FILTER_BITS)
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[used] = True
+    parts = []
+    for _, data, offsets in text_batches(texts):
+        n = len(offsets) - 1
+        measures = text_measures(data, offsets, WordBatch(data, offsets))
+        words, owner, grams, gram_owner = gram_ids(data, offsets, WordBatch(data, offsets, fold_case=True))
+        keep_words, keep_grams = maybe[words >> np.uint32(32 - _FILTER_BITS)], maybe[grams >> np.uint32(32 - _FILTER_BITS)]
+        ids = np.concatenate([words[keep_words], grams[keep_grams]])
+        owners = np.concatenate([owner[keep_words], gram_owner[keep_grams]])
+        failed = (measures["n_words"] < 10) | (100 * measures["n_repeat_words"] > 20 * measures["n_words"])
+        p_good, p_toxic = good.probability(n, ids, owners), toxic.probability(n, ids, owners)
+        kept = ~failed & (p_good >= GOOD) & (p_toxic < TOXIC)
+        parts.append(pa.record_batch({**measures, "base_failed": failed, "kept": kept, "p_good": p_good, "p_toxic": p_toxic}))
+    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if parts else None
 
 
 def judge_quality(docs: DataFrame, classifiers: tuple[Classifier, Classifier]) -> DataFrame:
@@ -204,7 +203,26 @@ def judge_quality(docs: DataFrame, classifiers: tuple[Classifier, Classifier]) -
     windows), kept, p_good and p_toxic.  NULL and empty texts fail.
     """
     kind = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, p_good double, p_toxic double"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_judge(*classifiers), kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                judged = verdicts(batch.column(1), *classifiers)
+                yield pa.record_batch([batch.column(0), *judged.columns], names=["doc_id", *judged.schema.names])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, kind)
+
+
+def keep_good(docs: DataFrame, classifiers: tuple[Classifier, Classifier]) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text gets the verdict kept."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(verdicts(batch.column(at), *classifiers)["kept"])
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def quality_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, in storage that outlives any executor.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, which all executors share.
 
-    The files go to the checkpoint folder that the session names.  Without one,
-    a temporary folder serves a session on a single machine; a cluster gets an error.
+    Without one, a temporary folder serves a session on a single machine; a
+    cluster gets an error.
     """
-    context = df.sparkSession.sparkContext
-    if context._jsc.sc().getCheckpointDir().isEmpty():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local[") and context.master != "local":
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+    context.setCheckpointDir(folder)
+    return folder
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage, in storage that outlives any executor."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
