@@ -4,16 +4,17 @@ Every run of `WINDOW` words is an edge of a De Bruijn graph over the corpus.
 An edge that occurs more than once belongs to a repeated passage; its first
 occurrence in reading order is the source and stays, the words of all others go.
 
-Edges are many more than words worth moving, so the graph is built from
-repeated parts only:
+Edges are too many to move one by one, so paths are compacted early:
 
 1. In each window the five-word seed with the smallest hash is chosen.  Equal
    windows choose equal seeds, and neighbouring windows mostly share theirs, so
-   about one word in nine is sent to find the seeds that occur twice.
-2. Windows around those seeds become the edges.  One aggregation finds each
-   edge's source, and a join brings it back to the other occurrences.
-3. Edges that follow each other both in the copy and in the source are a path
-   without branches and are compacted into one span with source coordinates.
+   about one word in eight is sent to find the seeds that occur twice.
+2. Neighbouring windows with one repeated seed form a path.  A join finds the
+   earliest occurrence of each path; the others repeat it whole.
+3. Different paths with one seed may still share windows at their ends.  Only
+   there, for the earliest occurrences, single edges are compared.
+4. Pieces that follow each other both in the copy and in the source are joined
+   into one span with source coordinates.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sparkglm.llm.words import mix, word_batches
+from sparkglm.llm.tables import durable
+from sparkglm.llm.words import WordBatch, mix, pack_texts, unpack_texts, word_batches
 
 #: Words of the shortest passage that counts as repeated.
 WINDOW = 20
@@ -67,23 +69,52 @@ def _seed_rows(window: int):
     return run
 
 
+def _repeated(words: WordBatch, window: int, lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Windows whose chosen seed starts at one of the listed words: first words, texts, chosen seeds and seed hashes."""
+    _, at, chosen, seeds = _chosen_seeds(words, window)
+    owner = np.repeat(np.arange(len(words)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    listed = np.zeros(len(seeds), bool)
+    listed[words.first[owner] + lists.flatten().to_numpy()] = True
+    keep = listed[chosen]
+    at, chosen = at[keep], chosen[keep]
+    return at, np.searchsorted(words.first, at, "right") - 1, chosen, seeds
+
+
+def _path_rows(window: int):
+    """Paths of neighbouring windows that share a seed of column 2; `n` counts their windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, words in word_batches(unpack_texts(batch.column(1))):
+                at, text, chosen, seeds = _repeated(words, window, batch.column(2).slice(row, len(words)))
+                opens = np.ones(len(at), bool)
+                opens[1:] = (at[1:] != at[:-1] + 1) | (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
+                opens = np.flatnonzero(opens)
+                n = np.diff(np.append(opens, len(at)))
+                start, text, chosen = at[opens], text[opens], chosen[opens]
+                yield pa.record_batch({
+                    "path": words.runs(start, start + n + window - 1).view(np.int64),
+                    "seed": seeds[chosen].view(np.int64),
+                    "doc_id": ids[row + text],
+                    "word": (start - words.first[text]).astype(np.int32),
+                    "seed_word": (chosen - words.first[text]).astype(np.int32),
+                    "n": n.astype(np.int32),
+                })
+
+    return run
+
+
 def _edge_rows(window: int):
-    """Windows whose chosen seed is among the repeated ones of column 2."""
+    """Single windows whose chosen seed is among those of column 2."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, words in word_batches(batch.column(1)):
-                edges, at, chosen, seeds = _chosen_seeds(words, window)
-                lists = batch.column(2).slice(row, len(words))
-                owner = np.repeat(np.arange(len(words)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                repeated = np.zeros(len(seeds), bool)
-                repeated[words.first[owner] + lists.flatten().to_numpy()] = True
-                keep = repeated[chosen]
-                at = at[keep]
-                text = np.searchsorted(words.first, at, "right") - 1
+            for row, words in word_batches(unpack_texts(batch.column(1))):
+                at, text, _, _ = _repeated(words, window, batch.column(2).slice(row, len(words)))
                 yield pa.record_batch({
-                    "edge": edges[keep].view(np.int64),
+                    "edge": words.runs(at, at + window).view(np.int64),
                     "doc_id": ids[row + text],
                     "word": (at - words.first[text]).astype(np.int32),
                 })
@@ -107,27 +138,40 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     document may overlap.  Whole texts that repeat an earlier text exactly are
     left to `later_copies`, so that large groups of copies cost nothing here.
     """
-    seeds = docs.mapInArrow(_seed_rows(window), "seed long, doc_id long, word int")
+    return _spans(docs, docs.select("doc_id", "text").mapInArrow(pack_texts, "doc_id long, packed binary"), window)
+
+
+def _spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
+    seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int")
     shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
     places = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     places = places.join(later_copies(docs), "doc_id", "left_anti")
-    edges = docs.join(places, "doc_id").select("doc_id", "text", "words").mapInArrow(_edge_rows(window), "edge long, doc_id long, word int")
-    sources = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("n")).where("n > 1").select("edge", "source")
-    copies = edges.join(sources, "edge").where("source.doc_id <> doc_id or source.word <> word").select(
-        "doc_id", "word", F.col("source.doc_id").alias("source_id"), (F.col("word") - F.col("source.word")).alias("shift"))
-    order = Window.partitionBy("doc_id").orderBy("word")
-    follows = (F.lag("word").over(order) == F.col("word") - 1) & (F.lag("source_id").over(order) == F.col("source_id")) & (F.lag("shift").over(order) == F.col("shift"))
-    paths = copies.select("*", F.when(follows, 0).otherwise(1).alias("opens")).select("*", F.sum("opens").over(order).alias("path"))
-    return paths.groupBy("doc_id", "path").agg(
-        F.min("word").alias("first_word"), (F.count("*") + (window - 1)).cast("int").alias("n_words"),
-        F.first("source_id").alias("source_id"), (F.min("word") - F.first("shift")).alias("source_word")).drop("path")
+    paths = durable(packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, seed long, doc_id long, word int, seed_word int, n int"))
+
+    earliest = durable(paths.groupBy("path", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source")))
+    shift = (F.col("word") - F.col("source.word")).alias("shift")
+    later = "source.doc_id <> doc_id or source.word <> word"
+    whole = paths.join(earliest.select("path", "source"), "path").where(later).select("doc_id", "word", "n", F.col("source.doc_id").alias("source_id"), shift)
+
+    forked = earliest.groupBy("seed").count().where("count > 1").select("seed")
+    ends = earliest.join(forked, "seed").groupBy("source.doc_id").agg(F.collect_list("source.seed_word").alias("words"))
+    edges = durable(packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, doc_id long, word int"))
+    sources = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("count")).where("count > 1")
+    single = edges.join(sources, "edge").where(later).select("doc_id", "word", F.lit(1).alias("n"), F.col("source.doc_id").alias("source_id"), shift)
+
+    order = Window.partitionBy("doc_id").orderBy("word", "n")
+    follows = (F.lag(F.col("word") + F.col("n")).over(order) == F.col("word")) & (F.lag("source_id").over(order) == F.col("source_id")) & (F.lag("shift").over(order) == F.col("shift"))
+    joined = whole.unionByName(single).select("*", F.when(follows, 0).otherwise(1).alias("opens")).select("*", F.sum("opens").over(order).alias("span"))
+    return joined.groupBy("doc_id", "span").agg(
+        F.min("word").alias("first_word"), (F.sum("n") + (window - 1)).cast("int").alias("n_words"),
+        F.first("source_id").alias("source_id"), (F.min("word") - F.first("shift")).alias("source_word")).drop("span")
 
 
 def _without_spans(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for row, words in word_batches(batch.column(1)):
+            for row, words in word_batches(unpack_texts(batch.column(1))):
                 change = np.zeros(len(words.hashes) + 1, np.int64)
                 for name, sign in (("starts", 1), ("ends", -1)):
                     lists = batch.column(name).slice(row, len(words))
@@ -165,10 +209,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the second treated as separate texts at the same place.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    spans = repeated_spans(docs, window)
+    packed = docs.mapInArrow(pack_texts, "doc_id long, packed binary")
+    spans = _spans(docs, packed, window)
     cuts = spans.groupBy("doc_id").agg(F.collect_list("first_word").alias("starts"), F.collect_list(F.col("first_word") + F.col("n_words")).alias("ends"))
     copied = later_copies(docs).withColumn("copied", F.lit(True))
-    marked = docs.join(cuts, "doc_id", "left").join(copied, "doc_id", "left").select("doc_id", "text", "starts", "ends", F.coalesce("copied", F.lit(False)).alias("copied"))
+    marked = packed.join(cuts, "doc_id", "left").join(copied, "doc_id", "left").select("doc_id", "packed", "starts", "ends", F.coalesce("copied", F.lit(False)).alias("copied"))
     return marked.mapInArrow(_without_spans(window), "doc_id long, n_words long, n_removed long, text string")
 
 

@@ -94,6 +94,7 @@ class WordBatch:
         self.ends = np.concatenate(ends or [none])
         self.hashes = np.concatenate(hashes or [none.astype(np.uint64)])
         self.first = np.searchsorted(self.starts, offsets)
+        self._total: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -107,12 +108,17 @@ class WordBatch:
         n = len(self.hashes) - size + 1
         if n <= 0:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        up, down = _power_tables(len(self.hashes) + 1)
-        total = np.zeros(len(self.hashes) + 1, np.uint64)
-        np.cumsum(self.hashes * up[: len(self.hashes)], out=total[1:])
         left = np.repeat(self.first[1:], np.diff(self.first))[:n] - np.arange(n)
         at = np.flatnonzero(left >= size)
-        return mix((total[at + size] - total[at]) * down[at]), at
+        return self.runs(at, at + size), at
+
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the word sequences from each start to each end."""
+        up, down = _power_tables(len(self.hashes) + 1)
+        if self._total is None:
+            self._total = np.zeros(len(self.hashes) + 1, np.uint64)
+            np.cumsum(self.hashes * up[: len(self.hashes)], out=self._total[1:])
+        return mix((self._total[ends] - self._total[starts]) * down[starts])
 
 
 def text_batches(texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -143,12 +149,22 @@ def word_batches(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int
         yield row, WordBatch(data, offsets, fold_case)
 
 
-def binary_rows(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """One binary value per row holding its part of an array; row i has values from first[i] to first[i + 1]."""
-    size = values.dtype.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer((first * size).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
-
-
 def list_rows(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """One list per row holding its part of an array; row i has values from first[i] to first[i + 1]."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts of (doc_id, text) rows, to halve what a shuffle moves; NULL counts as empty."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        raw = (text.as_buffer() or b"" for text in batch.column(1))
+        packed = [len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True) for text in raw]
+        yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
+def unpack_texts(packed: pa.Array) -> pa.Array:
+    """The texts that `pack_texts` compressed."""
+    codec = pa.Codec("zstd")
+    values = (value.as_py() for value in packed)
+    return pa.array([codec.decompress(v[8:], int.from_bytes(v[:8], "little"), asbytes=True) for v in values], pa.large_binary()).cast(pa.large_string())
