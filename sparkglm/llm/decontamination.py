@@ -85,7 +85,7 @@ class Items:
         for row, words in word_batches(pa.array(texts, pa.string()), fold_case=True):
             for i in range(len(words)):
                 self.words[row + i] = words.hashes[words.first[i] : words.first[i + 1]]
-        self.sizes = np.array([len(w) for w in self.words])
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.edits = (self.sizes * EDITS).astype(np.int64)
         self.signatures = np.zeros((len(ids), WALKS), np.uint64)
         for size in np.unique(self.sizes[self.sizes > 0]):
