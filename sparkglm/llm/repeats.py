@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sparkglm.llm.tables import durable
 from sparkglm.llm.words import WordBatch, mix, pack_texts, unpack_texts, word_batches
 
 #: Words of the shortest passage that counts as repeated.
@@ -142,20 +141,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
+    """All steps stay in one plan, so that the packed texts are shuffled once and read by every step."""
     seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int")
     shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
     places = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     places = places.join(later_copies(docs), "doc_id", "left_anti")
-    paths = durable(packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, seed long, doc_id long, word int, seed_word int, n int"))
+    paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, seed long, doc_id long, word int, seed_word int, n int")
 
-    earliest = durable(paths.groupBy("path", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source")))
+    earliest = paths.groupBy("path", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source"))
     shift = (F.col("word") - F.col("source.word")).alias("shift")
     later = "source.doc_id <> doc_id or source.word <> word"
     whole = paths.join(earliest.select("path", "source"), "path").where(later).select("doc_id", "word", "n", F.col("source.doc_id").alias("source_id"), shift)
 
     forked = earliest.groupBy("seed").count().where("count > 1").select("seed")
     ends = earliest.join(forked, "seed").groupBy("source.doc_id").agg(F.collect_list("source.seed_word").alias("words"))
-    edges = durable(packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, doc_id long, word int"))
+    edges = packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, doc_id long, word int")
     sources = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("count")).where("count > 1")
     single = edges.join(sources, "edge").where(later).select("doc_id", "word", F.lit(1).alias("n"), F.col("source.doc_id").alias("source_id"), shift)
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes hashed at once.  Longer texts are cut between words, never inside one.
 PIECE_BYTES = 1 << 20
+#: Texts handled at once, so that a text's number fits 16 bits.
+MOST_TEXTS = 1 << 15
 
 WORD_SEPARATORS = np.zeros(256, bool)
 WORD_SEPARATORS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -138,7 +140,7 @@ def text_batches(texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator[
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
-        last = min(last, len(texts))
+        last = min(last, len(texts), row + MOST_TEXTS)
         yield row, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
         row = last
 
