@@ -58,10 +58,26 @@ def _gamma_cf(a: float, x: float) -> float:
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 
 
+#: Shapes from which the expansion around the normal law is accurate to 1e-9.
+LARGE_SHAPE = 1e5
+
+
+def _gamma_q_large(a: float, x: float) -> float:
+    """Q(a, x) for large a: the normal tail with the first term of the uniform expansion."""
+    d = (x - a) / a
+    # d - log(1 + d) without cancellation near x = a.
+    gap = d * d / 2 - d**3 / 3 + d**4 / 4 - d**5 / 5 + d**6 / 6 if abs(d) < 1e-3 else d - math.log1p(d) if d > -1 else math.inf
+    eta = math.copysign(math.sqrt(2 * gap), d)
+    correction = 1 / d - 1 / eta if abs(d) > 1e-4 else -1 / 3 + d / 12
+    return 0.5 * math.erfc(eta * math.sqrt(a / 2)) + math.exp(-a * gap) / math.sqrt(2 * math.pi * a) * correction
+
+
 def gamma_q(a: float, x: float) -> float:
     """Regularised upper incomplete gamma Q(a, x)."""
     if x <= 0:
         return 1.0
+    if a > LARGE_SHAPE:
+        return _gamma_q_large(a, x)
     if x < a + 1.0:
         return 1.0 - _gamma_series(a, x)
     return _gamma_cf(a, x)

@@ -41,9 +41,8 @@ EPS = 2.220446049250313e-16
 # Above this many groups the coefficient table is joined with a shuffle
 # instead of being broadcast to every task.
 BROADCAST_GROUP_LIMIT = 200_000
-# Per-group solves run on the driver; beyond this the fit refuses rather
-# than pull an unbounded table into driver memory.
-MAX_GROUPS = 2_000_000
+#: Largest relative change of any coefficient in the last step of a converged fit.
+STEP_TOLERANCE = 1e-3
 
 
 # --------------------------------------------------------------------------
@@ -286,7 +285,6 @@ class GroupFit:
     pearson: float
     loglik: float | None
     converged: bool
-    boundary: bool
     iterations: int
 
     @property
@@ -464,8 +462,6 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
     if const is not None:
         stat_aggs.append(F.sum(const).alias("_llc"))
     stats_rows = (mf.groupBy(*by).agg(*stat_aggs) if by else mf.agg(*stat_aggs)).collect()
-    if len(stats_rows) > MAX_GROUPS:
-        raise ValueError(f"{len(stats_rows)} groups exceed the per-group solve limit")
     key_types = [mf.schema[k].dataType for k in by]
     stats = {tuple(r[k] for k in by): r for r in stats_rows if r["_n"]}
     keys = list(stats.keys())
@@ -553,8 +549,6 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
         llv = fam.loglik_var(y, muc, m)
         if llv is not None:
             aggs.append(F.sum(llv).alias("_llv"))
-        if fam.base == "binomial":
-            aggs.append(F.min(F.least(muc, F.lit(1.0) - muc)).alias("_edge"))
         rows = (frame.groupBy(*by).agg(*aggs) if by else frame.agg(*aggs)).collect()
         res = {tuple(r[k] for k in by): r for r in rows}
 
@@ -583,7 +577,9 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
             resolved.add(k)
             new_b, inv = solve_active(gram, rhs, active[k])
             if not first and k in dev_old and not conv[k]:
-                if abs(dev - dev_old[k]) / (abs(dev) + 0.1) < tol:
+                # Without a finite maximum the deviance settles while coefficients go on growing.
+                moved = np.abs(new_b - beta_c[k])[active[k]] / (np.abs(new_b[active[k]]) + 0.1)
+                if abs(dev - dev_old[k]) / (abs(dev) + 0.1) < tol and np.all(moved < STEP_TOLERANCE):
                     conv[k] = True
             if not first and exact_step:
                 # Least squares: the first solve is exact, this pass only measures it.
@@ -591,7 +587,7 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
             last[k] = dict(
                 beta_c=beta_c[k] if beta_c[k] is not None else new_b,
                 inv=inv, dev=dev, pear=r["_pear"], llv=r["_llv"] if llv is not None else None,
-                edge=r["_edge"] if fam.base == "binomial" else None, next=new_b,
+                next=new_b,
             )
             if not first:
                 dev_old[k] = dev
@@ -621,12 +617,11 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
         elif fam.base == "gaussian":
             n = st["_n"]
             ll = -0.5 * n * (math.log(2 * math.pi * L["dev"] / n) + 1.0) if L["dev"] > 0 else None
-        boundary = fam.base == "binomial" and L["edge"] is not None and L["edge"] < 1e-10
         groups.append(
             GroupFit(
                 key=k, beta=beta, cov_unscaled=cov, aliased=aliased, nobs=int(st["_n"]),
                 sum_weights=float(st["_sm"]), deviance=float(L["dev"]), pearson=float(L["pear"]),
-                loglik=ll, converged=bool(conv[k]) and not boundary, boundary=boundary,
+                loglik=ll, converged=bool(conv[k]),
                 iterations=iters,
             )
         )

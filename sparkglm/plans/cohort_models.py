@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import dist
 from ..functions.special import inv_logit
 from ..operators.glm import INTERCEPT, fit_glm
+from ..operators.ranks import hash_uniform
 from ..operators.selection import TermGroup, backward_aic, fit_candidates, term_mask
 from ..sources import ingest
 from ..sources.sinks import write_small
@@ -101,11 +104,28 @@ def run_chd_risk_study(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_small(frame(spark, [stats], FIT_STATS_DDL), f"{out_dir}/chd_risk_study/fit_statistics")
 
 
+def _chd_selection(spark: SparkSession, data_dir: str):
+    """Selection steps, terms and final fit; the complete rows are cleaned once for all of it."""
+    rows = chd_rows(spark, data_dir).persist()
+    try:
+        terms, groups = chd_terms(rows)
+        steps, _, final = backward_aic(rows, "chd", terms, groups)
+    finally:
+        rows.unpersist()
+    return frame(spark, steps, "step int, removed_term string, aic double, n_coefficients int"), terms, final
+
+
 def chd_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = chd_rows(spark, data_dir)
-    terms, groups = chd_terms(rows)
-    steps, _, _ = backward_aic(rows, "chd", terms, groups)
-    return frame(spark, steps, "step int, removed_term string, aic double, n_coefficients int")
+    return _chd_selection(spark, data_dir)[0]
+
+
+def run_chd_stepwise_selection(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the selection steps and the coefficients of the final model."""
+    steps, terms, final = _chd_selection(spark, data_dir)
+    se = np.sqrt(np.diag(final.cov_unscaled))
+    kept = [(t, float(final.beta[j]), float(se[j])) for j, (t, _) in enumerate(terms) if np.isfinite(final.beta[j])]
+    write_small(steps, f"{out_dir}/chd_stepwise_selection/steps")
+    write_small(frame(spark, kept, "term string, estimate double, std_error double"), f"{out_dir}/chd_stepwise_selection/coefficients")
 
 
 def sequential_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +279,12 @@ def diabetes_missingness_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, [row], "n_lacking long, events_lacking long, n_complete long, events_complete long, log_odds_ratio double, std_error double, p_value double")
 
 
+def run_diabetes_nested_test(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the nested model test and the test whether missing values go with the outcome."""
+    write_small(diabetes_nested_test(spark, data_dir), f"{out_dir}/diabetes_nested_test/models")
+    write_small(diabetes_missingness_test(spark, data_dir), f"{out_dir}/diabetes_nested_test/missingness")
+
+
 def diabetes_odds_per_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, terms, _, large = _diabetes_fits(spark, data_dir)
     q = rows.agg(*[(F.percentile(c, 0.75) - F.percentile(c, 0.25)).alias(c) for c in DIABETES_LARGE]).collect()[0]
@@ -282,30 +308,28 @@ def lineitem_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, odds_rows(fit), COEF_DDL)
 
 
-def case_control_risk_correction(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
-    """Logistic risk on a matched case-control sample, corrected to the population.
+def case_control_risk_correction(spark: SparkSession, data_dir: str, controls_per_case: int = 2, seed: int = 11) -> DataFrame:
+    """Logistic risk on a case-control sample, corrected to the population.
 
-    Sampling cases at rate r1 and controls at rate r0 shifts only the
-    intercept, by log(r1 / r0); subtracting it recovers the population
-    intercept.  The cohort fit on all rows is reported beside it to compare.
+    The sample holds all cases and a random share of the controls, drawn without
+    regard to any predictor.  Sampling cases at rate r1 and controls at rate r0
+    then shifts only the intercept, by log(r1 / r0); subtracting it recovers the
+    population intercept.  The cohort fit on all rows is reported beside it.
     """
-    from .features import case_control_matching
-
-    s = ingest.clean_screenings(spark, data_dir).where(
-        F.col("chd").isNotNull() & F.col("age").isNotNull() & F.col("chol").isNotNull() & F.col("cigs").isNotNull()
-    )
-    pairs = case_control_matching(spark, data_dir, seed=seed)
-    ids = pairs.select(F.col("case_id").alias("screening_id")).union(pairs.select(F.col("control_id").alias("screening_id"))).distinct()
-    sample = s.join(ids, "screening_id", "left_semi")
     terms = [(INTERCEPT, F.lit(1.0)), ("age", F.col("age")), ("chol", F.col("chol")), ("cigs", F.col("cigs"))]
-    cc = fit_glm(sample, "chd", terms, "binomial", "logit").single()
-    cohort = fit_glm(s, "chd", terms, "binomial", "logit").single()
-    base = ingest.clean_screenings(spark, data_dir).where(F.col("chd").isNotNull() & F.col("age").isNotNull())
-    cnt = base.agg(F.sum("chd").alias("cases"), F.count(F.lit(1)).alias("n")).collect()[0]
-    smp = sample.agg(F.sum("chd").alias("cases"), F.count(F.lit(1)).alias("n")).collect()[0]
-    r1 = smp["cases"] / cnt["cases"]
-    r0 = (smp["n"] - smp["cases"]) / (cnt["n"] - cnt["cases"])
-    shift = math.log(r1 / r0)
+    known = [F.col(c).isNotNull() for c in ("chd", "age", "chol", "cigs")]
+    s = ingest.clean_screenings(spark, data_dir).where(reduce(and_, known)).select("screening_id", "chd", "age", "chol", "cigs").persist()
+    try:
+        drawn = hash_uniform(seed, "screening_id", salt="controls")
+        n = s.agg(F.sum("chd").alias("cases"), F.count(F.lit(1)).alias("all")).first()
+        share = min(1.0, controls_per_case * (n["cases"] or 0) / max(1, n["all"] - (n["cases"] or 0)))
+        sample = s.where((F.col("chd") == 1) | (drawn < share))
+        controls = sample.where("chd = 0").count()
+        cc = fit_glm(sample, "chd", terms, "binomial", "logit").single()
+        cohort = fit_glm(s, "chd", terms, "binomial", "logit").single()
+    finally:
+        s.unpersist()
+    shift = -math.log(controls / (n["all"] - n["cases"]))
     se = np.sqrt(np.diag(cc.cov_unscaled))
     out = []
     for j, (t, _) in enumerate(terms):

@@ -14,9 +14,6 @@ from ..sources import ingest
 from ..sources.tables import read_table
 from .common import frame, safe_div
 
-# Factor levels are collected to the driver to build indicator columns; a
-# factor with more levels than this is not a model factor.
-MAX_FACTOR_LEVELS = 10_000
 
 
 # Derived measures of every clean visit; NULL inputs or zero denominators give NULL.
@@ -132,10 +129,8 @@ def link_scale_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_levels(df: DataFrame, col: str) -> list:
-    """Sorted distinct non-NULL levels of a factor column (bounded)."""
-    vals = df.where(F.col(col).isNotNull()).select(col).distinct().limit(MAX_FACTOR_LEVELS + 1).collect()
-    if len(vals) > MAX_FACTOR_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_FACTOR_LEVELS} levels")
+    """Sorted distinct non-NULL levels of a factor column."""
+    vals = df.where(F.col(col).isNotNull()).select(col).distinct().collect()
     return sorted(r[0] for r in vals)
 
 

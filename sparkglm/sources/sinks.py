@@ -1,8 +1,7 @@
 """Writers for the tables the jobs publish.
 
-Every write replaces its target (mode overwrite, with dynamic partition
-overwrite for partitioned tables), so re-running a job never appends a
-second copy of its rows.
+Every write replaces its whole target, so re-running a job never leaves a
+second copy of a row, in its old partition or elsewhere.
 """
 
 from __future__ import annotations
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite").option("compression", "zstd")
+    w = df.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "static")
     if partition_by:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 

@@ -32,6 +32,11 @@ LATE_SCREENING_DAYS = 7
 LATE_SURVEY_DAYS = 2
 
 
+def _later_than(arrived: str, made: str, days: int):
+    """Whether more than so many days of 24 hours passed, in any session time zone."""
+    return F.unix_micros(arrived) - F.unix_micros(made) > F.lit(days * 86_400_000_000)
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the session's shared storage.
 
@@ -246,7 +251,7 @@ def site_daily_intake_stream(
     to `<work_dir>/updates`.
     """
     feed = _feed(spark, data_dir, "screenings", max_files_per_trigger)
-    late = F.col("recorded_at") > F.col("screened_at") + F.expr(f"INTERVAL {LATE_SCREENING_DAYS} DAYS")
+    late = _later_than("recorded_at", "screened_at", LATE_SCREENING_DAYS)
     keyed = feed.select(
         clean_label("site_code", "upper").alias("site_code"),
         utc_day("screened_at").alias("screening_day"),
@@ -311,7 +316,7 @@ def survey_wave_stream(
 
 def current_survey_wave_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     log = spark.read.parquet(f"{work_dir}/interviews")
-    late = F.col("received_at") > F.col("submitted_at") + F.expr(f"INTERVAL {LATE_SURVEY_DAYS} DAYS")
+    late = _later_than("received_at", "submitted_at", LATE_SURVEY_DAYS)
     # A batch replayed after a restart may log an interview twice.
     once = log.dropDuplicates(["response_id"])
     return once.groupBy("wave", "region").agg(
