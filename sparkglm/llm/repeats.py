@@ -209,7 +209,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the second treated as separate texts at the same place.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    packed = docs.mapInArrow(pack_texts, "doc_id long, packed binary")
+    # The same filter that inner joins put here lets all joins read one shuffle of the texts.
+    packed = docs.mapInArrow(pack_texts, "doc_id long, packed binary").where("doc_id is not null")
     spans = _spans(docs, packed, window)
     cuts = spans.groupBy("doc_id").agg(F.collect_list("first_word").alias("starts"), F.collect_list(F.col("first_word") + F.col("n_words")).alias("ends"))
     copied = later_copies(docs).withColumn("copied", F.lit(True))
