@@ -47,7 +47,7 @@ def fit_beta_regression(
     def mean_col(beta):
         eta = F.lit(0.0)
         for t in range(p):
-            eta = eta + F.lit(float(beta[t])) * xs[t]
+            eta = eta + F.lit(beta[t]) * xs[t]
         return inv_logit(eta)
 
     try:
@@ -61,19 +61,20 @@ def fit_beta_regression(
         sigma2 = m["ss"] / max(m["n"] - p, 1)
         phi0 = max(m["v_mu"] / sigma2 - 1.0, 0.5) if sigma2 > 0 else 10.0
 
-        def contributions(theta):
-            beta, phi = theta[:p], float(theta[p])
-            ph = F.lit(phi)
-            mu = mean_col(beta)
-            a, b = mu * ph, (F.lit(1.0) - mu) * ph
+        def contributions(rows, theta):
+            beta, ph = theta[:p], theta[p]
+            rows = rows.withColumn("_mu", mean_col(beta))
+            mu = F.col("_mu")
+            rows = rows.withColumns({"_a": mu * ph, "_b": (F.lit(1.0) - mu) * ph, "_dmu": mu * (F.lit(1.0) - mu)})
+            a, b, dmu = F.col("_a"), F.col("_b"), F.col("_dmu")
+            rows = rows.withColumns({"_da": digamma(a), "_db": digamma(b), "_ta": trigamma(a), "_tb": trigamma(b)})
             ll = lgamma(ph) - lgamma(a) - lgamma(b) + (a - F.lit(1.0)) * F.col("_ly") + (b - F.lit(1.0)) * F.col("_l1y")
-            dmu = mu * (F.lit(1.0) - mu)
-            mustar = digamma(a) - digamma(b)
-            ta, tb = trigamma(a), trigamma(b)
+            mustar = F.col("_da") - F.col("_db")
+            ta, tb = F.col("_ta"), F.col("_tb")
             score = [ph * (F.col("_ystar") - mustar) * dmu * x for x in xs]
-            score.append(mu * (F.col("_ystar") - mustar) + F.col("_l1y") - digamma(b) + digamma(ph))
-            w = ph * (ta + tb) * dmu * dmu
-            c = ph * (ta * mu - tb * (F.lit(1.0) - mu)) * dmu
+            score.append(mu * (F.col("_ystar") - mustar) + F.col("_l1y") - F.col("_db") + digamma(ph))
+            rows = rows.withColumns({"_w": ph * (ta + tb) * dmu * dmu, "_c": ph * (ta * mu - tb * (F.lit(1.0) - mu)) * dmu})
+            w, c = F.col("_w"), F.col("_c")
             d = ta * mu * mu + tb * (F.lit(1.0) - mu) * (F.lit(1.0) - mu) - trigamma(ph)
             hess = {}
             for i in range(p):
@@ -83,7 +84,7 @@ def fit_beta_regression(
             hess[(p, p)] = -d
             # Outside phi > 0 the log-likelihood is NULL and the step is halved.
             ll = F.when(ph > 0, ll)
-            return ll, score, hess, F.lit(1.0)
+            return rows, ll, score, hess, F.lit(1.0)
 
         start = np.concatenate([np.asarray(start_beta, dtype=float), [phi0]])
         fit = newton_maximise(mf, q, contributions, start, max_iter, tol)

@@ -35,6 +35,7 @@ from ..functions.special import (
     trigamma,
     xlogy,
 )
+from .multinomial import newton_maximise, parameter_row
 
 INTERCEPT = "(intercept)"
 EPS = 2.220446049250313e-16
@@ -521,12 +522,11 @@ def _irls(mf, names, fam, lk, by, p, max_iter, tol, start, fixed_active) -> GlmF
                 for j in range(p):
                     eta_nooff = eta_nooff + F.col(f"_b{j}") * xc[j]
             else:
-                frame = mf
-                b = beta_c[()]
+                # A broadcast row, not literals, so that every step runs the same compiled plan.
+                frame = mf.crossJoin(F.broadcast(parameter_row(spark, beta_c[()], "_b")))
                 eta_nooff = F.lit(0.0)
                 for j in range(p):
-                    if b[j] != 0.0:
-                        eta_nooff = eta_nooff + F.lit(float(b[j])) * xc[j]
+                    eta_nooff = eta_nooff + F.col(f"_b{j}") * xc[j]
             mu = fam.clamp(lk.inverse(eta_nooff + off))
         frame = frame.select(*by, "_y", "_m", "_off", *[f"_x{j}" for j in range(p)],
                              eta_nooff.alias("_eta0"))
@@ -655,8 +655,6 @@ def fit_negbin_ml(
     step is one aggregation.  A last IRLS pass at the final theta returns the
     usual fit object.  Returns (fit, theta, standard error of theta).
     """
-    from .multinomial import newton_maximise
-
     mf = model_frame(df, response, terms, None, offset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pois = fit_glm(None, None, terms, "poisson", "log", prepared=mf)
@@ -669,31 +667,32 @@ def fit_negbin_ml(
         def eta_of(beta):
             eta = off
             for b, x in zip(beta, xs):
-                eta = eta + F.lit(float(b)) * x
+                eta = eta + F.lit(b) * x
             return eta
 
         mu0 = F.exp(eta_of(g.beta[active]))
         r = mf.select((y / mu0 - 1.0).alias("_q")).agg(F.sum(F.col("_q") ** 2).alias("s"), F.count("*").alias("n")).collect()[0]
         theta0 = r["n"] / r["s"] if r["s"] else 1.0
 
-        def contributions(par):
-            beta, th = par[:k], F.lit(float(par[k]))
-            mu = F.exp(eta_of(beta))
-            tm = th + mu
+        def contributions(rows, par):
+            beta, th = par[:k], par[k]
+            rows = rows.withColumn("_mean", F.exp(eta_of(beta)))
+            mu = F.col("_mean")
+            rows = rows.withColumn("_tm", th + mu)
+            tm = F.col("_tm")
             ll = lgamma(y + th) - lgamma(th) - lgamma(y + 1.0) + th * F.log(th / tm) + xlogy(y, mu / tm)
             ll = F.when(th > 0, ll)
-            d_eta = th * (y - mu) / tm
+            rows = rows.withColumns({"_d_eta": th * (y - mu) / tm, "_h_eta": -th * mu * (th + y) / (tm * tm), "_h_eta_th": (y - mu) * mu / (tm * tm)})
+            d_eta, h_eta, h_eta_th = F.col("_d_eta"), F.col("_h_eta"), F.col("_h_eta_th")
             score = [d_eta * x for x in xs]
             score.append(digamma(y + th) - digamma(th) + F.log(th / tm) + (mu - y) / tm)
-            h_eta = -th * mu * (th + y) / (tm * tm)
-            h_eta_th = (y - mu) * mu / (tm * tm)
             hess = {}
             for i in range(k):
                 for j in range(i, k):
                     hess[(i, j)] = h_eta * xs[i] * xs[j]
                 hess[(i, k)] = h_eta_th * xs[i]
             hess[(k, k)] = trigamma(y + th) - trigamma(th) + F.lit(1.0) / th - F.lit(1.0) / tm - (mu - y) / (tm * tm)
-            return ll, score, hess, F.lit(1.0)
+            return rows, ll, score, hess, F.lit(1.0)
 
         start = np.concatenate([g.beta[active], [theta0]])
         joint = newton_maximise(mf, k + 1, contributions, start, max_iter, tol)

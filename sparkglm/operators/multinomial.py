@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dist
@@ -49,11 +49,20 @@ class NewtonFit:
         return out
 
 
+def parameter_row(spark: SparkSession, values, prefix: str) -> DataFrame:
+    """One row with the values in columns named by the prefix and their index."""
+    return spark.createDataFrame([tuple(float(v) for v in values)], ", ".join(f"{prefix}{i} double" for i in range(len(values))))
+
+
 def newton_maximise(frame: DataFrame, q: int, contributions, start: np.ndarray, max_iter: int, tol: float) -> NewtonFit:
     """Maximise sum of per-row log-likelihoods given (loglik, score, hessian) Column builders.
 
-    `contributions(beta)` returns (ll Column, list of q score Columns,
-    dict (i, j) -> Column for i <= j of the Hessian, weight Column).
+    `contributions(rows, beta)` gets the rows and the q parameters as Columns.  It
+    returns the rows with the values that its expressions share as columns, so
+    that each is computed once, then the ll Column, a list of q score Columns, a
+    dict (i, j) -> Column for i <= j of the Hessian and the weight Column.
+    Parameters reach the rows as one broadcast row, so the plan is the same at
+    every step and Spark compiles it once.
     """
     beta = np.asarray(start, dtype=float)
     prev = None
@@ -62,11 +71,12 @@ def newton_maximise(frame: DataFrame, q: int, contributions, start: np.ndarray,
     converged = False
     tri = [(i, j) for i in range(q) for j in range(i, q)]
     for it in range(1, max_iter + 1):
-        ll, score, hess, wt = contributions(beta)
+        rows = frame.crossJoin(F.broadcast(parameter_row(frame.sparkSession, beta, "_par")))
+        rows, ll, score, hess, wt = contributions(rows, [F.col(f"_par{i}") for i in range(q)])
         aggs = [F.sum(ll).alias("ll"), F.count(F.lit(1)).alias("n"), F.sum(wt).alias("w")]
         aggs += [F.sum(score[i]).alias(f"s{i}") for i in range(q)]
         aggs += [F.sum(hess[(i, j)]).alias(f"h{i}_{j}") for i, j in tri]
-        r = frame.agg(*aggs).collect()[0]
+        r = rows.agg(*aggs).collect()[0]
         cur = r["ll"]
         if prev is not None and (cur is None or not math.isfinite(cur) or cur < prev["ll"] - 1e-10 * (abs(prev["ll"]) + 1)):
             # Step halving back toward the last accepted point.
@@ -123,17 +133,17 @@ def fit_multinomial(
     mf = mf.where(cond).select("*", tot.alias("_N")).where(F.col("_N") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     xs = [F.col(f"_x{t}") for t in range(p)]
 
-    def contributions(beta):
-        etas = []
-        for k in range(K):
-            e = F.lit(0.0)
-            for t in range(p):
-                e = e + F.lit(float(beta[k * p + t])) * xs[t]
-            etas.append(e)
+    def contributions(rows, beta):
+        rows = rows.withColumns({f"_eta{k}": sum((beta[k * p + t] * xs[t] for t in range(p)), F.lit(0.0)) for k in range(K)})
+        etas = [F.col(f"_eta{k}") for k in range(K)]
         # Log-sum-exp with the baseline's 0, stabilised by the row maximum.
         mx = F.greatest(F.lit(0.0), *etas) if K > 1 else F.greatest(F.lit(0.0), etas[0])
-        lse = mx + F.log(F.exp(-mx) + sum((F.exp(e - mx) for e in etas), F.lit(0.0)))
-        probs = [F.exp(e - lse) for e in etas]
+        rows = rows.withColumn("_mx", mx)
+        mx = F.col("_mx")
+        rows = rows.withColumn("_lse", mx + F.log(F.exp(-mx) + sum((F.exp(e - mx) for e in etas), F.lit(0.0))))
+        lse = F.col("_lse")
+        rows = rows.withColumns({f"_p{k}": F.exp(e - lse) for k, e in enumerate(etas)})
+        probs = [F.col(f"_p{k}") for k in range(K)]
         n = [F.col(f"_n{k}") for k in range(K + 1)]
         N = F.col("_N")
         ll = n[0] * (-lse)
@@ -151,7 +161,7 @@ def fit_multinomial(
                 kb, tb = divmod(b, p)
                 c = probs[ka] * ((F.lit(1.0) if ka == kb else F.lit(0.0)) - probs[kb])
                 hess[(a, b)] = -N * c * xs[ta] * xs[tb]
-        return ll, score, hess, N
+        return rows, ll, score, hess, N
 
     try:
         fit = newton_maximise(mf, q, contributions, np.zeros(q), max_iter, tol)
@@ -177,16 +187,19 @@ def fit_proportional_odds(
     terms: list[tuple[str, Column]],
     max_iter: int = 50,
     tol: float = 1e-10,
+    weight: Column | None = None,
 ) -> NewtonFit:
     """Cumulative logit: logit P(Y <= j) = theta_j - x . b, j = 1..J-1.
 
     `category` is the 1-based ordered category of each row.  Parameters are
     the J-1 cut points followed by the slopes (no intercept in `terms`).
+    `weight` is the number of equal observations that a row stands for.
     """
     J = n_categories
     p = len(terms)
     q = (J - 1) + p
-    cols = [category.cast("int").alias("_c")] + [c.cast("double").alias(f"_x{t}") for t, (_, c) in enumerate(terms)]
+    count = F.lit(1.0) if weight is None else weight.cast("double")
+    cols = [category.cast("int").alias("_c"), count.alias("_w")] + [c.cast("double").alias(f"_x{t}") for t, (_, c) in enumerate(terms)]
     mf = df.select(*cols)
     cond = None
     for c in mf.columns:
@@ -194,10 +207,10 @@ def fit_proportional_odds(
         cond = k if cond is None else cond & k
     mf = mf.where(cond & F.col("_c").between(1, J)).persist(StorageLevel.MEMORY_AND_DISK)
     xs = [F.col(f"_x{t}") for t in range(p)]
-    c = F.col("_c")
+    c, w = F.col("_c"), F.col("_w")
 
     # Start: cut points from the marginal cumulative shares, slopes 0.
-    counts = {r["_c"]: r["n"] for r in mf.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["_c"]: r["n"] for r in mf.groupBy("_c").agg(F.sum("_w").alias("n")).collect()}
     total = float(sum(counts.values()))
     cum = 0.0
     start = []
@@ -207,11 +220,11 @@ def fit_proportional_odds(
         start.append(math.log(share / (1 - share)))
     start = np.array(start + [0.0] * p)
 
-    def contributions(phi):
+    def contributions(rows, phi):
         eta = F.lit(0.0)
         for t in range(p):
-            eta = eta + F.lit(float(phi[J - 1 + t])) * xs[t]
-        theta = [F.lit(float(v)) for v in phi[: J - 1]]
+            eta = eta + phi[J - 1 + t] * xs[t]
+        theta = phi[: J - 1]
         # a = theta_c - eta (upper), b = theta_{c-1} - eta (lower); infinite ends contribute 0.
         th_c = F.lit(None).cast("double")
         th_cm1 = F.lit(None).cast("double")
@@ -219,23 +232,31 @@ def fit_proportional_odds(
             th_c = F.when(c == j, theta[j - 1]).otherwise(th_c)
             th_cm1 = F.when(c == j + 1, theta[j - 1]).otherwise(th_cm1)
         has_a, has_b = c < J, c > 1
-        a, b = th_c - eta, th_cm1 - eta
-        Fa = F.when(has_a, _logistic_cdf(a)).otherwise(F.lit(1.0))
-        Fb = F.when(has_b, _logistic_cdf(b)).otherwise(F.lit(0.0))
-        ga = F.when(has_a, _logistic_pdf(a)).otherwise(F.lit(0.0))
-        gb = F.when(has_b, _logistic_pdf(b)).otherwise(F.lit(0.0))
-        ha = ga * (F.lit(1.0) - F.lit(2.0) * Fa)
-        hb = gb * (F.lit(1.0) - F.lit(2.0) * Fb)
-        L = F.greatest(Fa - Fb, F.lit(1e-300))
+        rows = rows.withColumns({"_a": th_c - eta, "_b": th_cm1 - eta})
+        a, b = F.col("_a"), F.col("_b")
+        rows = rows.withColumns({
+            "_Fa": F.when(has_a, _logistic_cdf(a)).otherwise(F.lit(1.0)),
+            "_Fb": F.when(has_b, _logistic_cdf(b)).otherwise(F.lit(0.0)),
+            "_ga": F.when(has_a, _logistic_pdf(a)).otherwise(F.lit(0.0)),
+            "_gb": F.when(has_b, _logistic_pdf(b)).otherwise(F.lit(0.0)),
+        })
+        Fa, Fb, ga, gb = (F.col(n) for n in ("_Fa", "_Fb", "_ga", "_gb"))
+        rows = rows.withColumns({
+            "_ha": ga * (F.lit(1.0) - F.lit(2.0) * Fa),
+            "_hb": gb * (F.lit(1.0) - F.lit(2.0) * Fb),
+            "_L": F.greatest(Fa - Fb, F.lit(1e-300)),
+        })
+        ha, hb, L = F.col("_ha"), F.col("_hb"), F.col("_L")
         # d a / d phi and d b / d phi.
         u = [F.when(c == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(1, J)] + [-x for x in xs]
         v = [F.when(c == j + 1, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(1, J)] + [-x for x in xs]
-        s = [(ga * u[i] - gb * v[i]) / L for i in range(q)]
+        rows = rows.withColumns({f"_s{i}": (ga * u[i] - gb * v[i]) / L for i in range(q)})
+        s = [F.col(f"_s{i}") for i in range(q)]
         hess = {}
         for i in range(q):
             for k in range(i, q):
-                hess[(i, k)] = (ha * u[i] * u[k] - hb * v[i] * v[k]) / L - s[i] * s[k]
-        return F.log(L), s, hess, F.lit(1.0)
+                hess[(i, k)] = w * ((ha * u[i] * u[k] - hb * v[i] * v[k]) / L - s[i] * s[k])
+        return rows, w * F.log(L), [w * x for x in s], hess, w
 
     try:
         fit = newton_maximise(mf, q, contributions, start, max_iter, tol)
