@@ -104,7 +104,7 @@ def run_chd_risk_study(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_small(frame(spark, [stats], FIT_STATS_DDL), f"{out_dir}/chd_risk_study/fit_statistics")
 
 
-def _chd_selection(spark: SparkSession, data_dir: str):
+def chd_selection(spark: SparkSession, data_dir: str):
     """Selection steps, terms and final fit; the complete rows are cleaned once for all of it."""
     rows = chd_rows(spark, data_dir).persist()
     try:
@@ -116,12 +116,12 @@ def _chd_selection(spark: SparkSession, data_dir: str):
 
 
 def chd_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chd_selection(spark, data_dir)[0]
+    return chd_selection(spark, data_dir)[0]
 
 
 def run_chd_stepwise_selection(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the selection steps and the coefficients of the final model."""
-    steps, terms, final = _chd_selection(spark, data_dir)
+    steps, terms, final = chd_selection(spark, data_dir)
     se = np.sqrt(np.diag(final.cov_unscaled))
     kept = [(t, float(final.beta[j]), float(se[j])) for j, (t, _) in enumerate(terms) if np.isfinite(final.beta[j])]
     write_small(steps, f"{out_dir}/chd_stepwise_selection/steps")
@@ -308,6 +308,30 @@ def lineitem_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, odds_rows(fit), COEF_DDL)
 
 
+def lineitem_return_odds_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return-odds model of each customer market segment, all segments in the same jobs.
+
+    A segment without a finite maximum keeps its rows, without estimates.
+    """
+    table = lambda name, *columns: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns).dropna()
+    items = table("lineitem", "l_orderkey", "l_returnflag", "l_quantity", "l_discount")
+    buyers = table("orders", "o_orderkey", "o_custkey").join(table("customer", "c_custkey", F.col("c_mktsegment").alias("segment")), F.col("o_custkey") == F.col("c_custkey"))
+    rows = items.join(buyers, F.col("l_orderkey") == F.col("o_orderkey"))
+    names = [INTERCEPT, "l_quantity", "l_discount"]
+    fit = fit_glm(rows, (F.col("l_returnflag") == "R").cast("double"), [(names[0], F.lit(1.0))] + [(c, F.col(c)) for c in names[1:]], "binomial", "logit", by=["segment"])
+    out = []
+    for g in fit.groups:
+        se = np.sqrt(np.diag(g.cov_unscaled))
+        ok = g.converged and not g.aliased.any()
+        for j, term in enumerate(names):
+            row = dict(segment=g.key[0], term=term, nobs=g.nobs, converged=ok)
+            if ok:
+                b, s = float(g.beta[j]), float(se[j])
+                row.update(estimate=b, std_error=s, statistic=b / s, p_value=dist.norm_two_sided(b / s), odds_ratio=math.exp(b), conf_low=math.exp(b - Z975 * s), conf_high=math.exp(b + Z975 * s))
+            out.append(row)
+    return frame(spark, out, "segment string, term string, nobs long, converged boolean, estimate double, std_error double, statistic double, p_value double, odds_ratio double, conf_low double, conf_high double")
+
+
 def case_control_risk_correction(spark: SparkSession, data_dir: str, controls_per_case: int = 2, seed: int = 11) -> DataFrame:
     """Logistic risk on a case-control sample, corrected to the population.
 

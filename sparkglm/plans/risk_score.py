@@ -6,7 +6,7 @@ and add up a few hundred bucket counts, instead of one scan per cutoff.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.special import inv_logit
@@ -100,7 +100,11 @@ def relative_risk_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored_labelled(spark, data_dir)
+    return calibration_of(scored_labelled(spark, data_dir))
+
+
+def calibration_of(s: DataFrame) -> DataFrame:
+    """Observed event rate against predicted risk in ten bins of equal width."""
     b = F.least(F.floor(F.col("risk") * 10), F.lit(9))
     # Correct the floor where k / 10 in double arithmetic lands the other side.
     b = F.when(F.col("risk") < b / 10.0, b - 1).when((b < 9) & (F.col("risk") >= (b + 1) / 10.0), b + 1).otherwise(b)
@@ -109,8 +113,44 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Calibration by site and risk decile in DuckDB's SQL.
+CHD_CALIBRATION_BY_SITE_SQL = f"""
+WITH s AS (
+  SELECT site_code, chd, 1.0 / (1.0 + exp(-{_ETA_SQL})) AS risk FROM ({ingest.CLEAN_SCREENINGS_SQL})
+  WHERE chd IS NOT NULL AND height_in IS NOT NULL AND cigs IS NOT NULL),
+d AS (SELECT *, CAST(1 + (10 * (rank() OVER (ORDER BY risk) - 1)) // count(*) OVER () AS INTEGER) AS decile FROM s),
+g AS (SELECT site_code, decile, count(*) AS n, sum(chd) AS events, sum(risk) AS expected, sum(risk * (1 - risk)) AS spread FROM d GROUP BY ALL)
+SELECT site_code, decile, n, events, expected, events / n AS observed_rate, expected / n AS mean_risk, (events - expected) / sqrt(spread) AS z,
+  sum((events - expected) ** 2 / spread) OVER (PARTITION BY site_code) AS site_chi_square
+FROM g
+"""
+
+
+def chd_calibration_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against predicted events per site and decile of the published risk over all sites.
+
+    Rows are counted by site and risk value first; equal risks share a decile.
+    """
+    cells = scored_labelled(spark, data_dir).groupBy("site_code", "risk").agg(F.count("*").alias("n"), F.sum("chd").alias("events")).persist()
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    values = cumulative_sums(cells.groupBy("risk").agg(F.sum("n").alias("at")), "risk", ["at"])
+    placed = cells.join(values.select("risk", (F.col("cum_at") - F.col("at")).alias("lower")), "risk")
+    decile = (F.floor(F.col("lower") * 10 / F.lit(total)) + 1).cast("int")
+    r, n = F.col("risk"), F.col("n")
+    sums = placed.groupBy("site_code", decile.alias("decile")).agg(F.sum("n").alias("n"), F.sum("events").alias("events"), F.sum(n * r).alias("expected"), F.sum(n * r * (1 - r)).alias("spread"))
+    excess = F.col("events") - F.col("expected")
+    of_site = Window.partitionBy("site_code")
+    return sums.select(
+        "site_code", "decile", "n", "events", "expected", (F.col("events") / n).alias("observed_rate"), (F.col("expected") / n).alias("mean_risk"),
+        safe_div(excess, F.sqrt("spread")).alias("z"), F.sum(safe_div(excess * excess, F.col("spread"))).over(of_site).alias("site_chi_square"))
+
+
 def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored_labelled(spark, data_dir)
+    return scores_of(scored_labelled(spark, data_dir))
+
+
+def scores_of(s: DataFrame) -> DataFrame:
+    """Brier and logarithmic scores of predicted risks."""
     r, y = F.col("risk"), F.col("chd")
     return s.agg(
         F.count(F.lit(1)).cast("long").alias("n"),
@@ -129,7 +169,11 @@ def _rates(tp, fp, tn, fn):
 
 
 def confusion_at_cutoff(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
-    s = scored_labelled(spark, data_dir)
+    return confusion_of(scored_labelled(spark, data_dir), cutoff)
+
+
+def confusion_of(s: DataFrame, cutoff: float) -> DataFrame:
+    """Counts by outcome and prediction, positive above the cutoff, with the usual rates."""
     pos = F.col("risk") > cutoff
     y = F.col("chd") == 1
     g = s.agg(
@@ -174,7 +218,11 @@ def threshold_sweep(scored: DataFrame, n_thresholds: int = 50, step: float = 0.0
 
 
 def chd_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    sweep = threshold_sweep(scored_labelled(spark, data_dir))
+    return flag_best(threshold_sweep(scored_labelled(spark, data_dir)))
+
+
+def flag_best(sweep: DataFrame) -> DataFrame:
+    """Mark the lowest threshold among those with the greatest F1."""
     best = sweep.where(F.col("f1").isNotNull()).agg(F.max_by("threshold", F.struct(F.col("f1"), -F.col("threshold"))).alias("_best"))
     return sweep.crossJoin(best).withColumn("best", F.coalesce(F.col("threshold") == F.col("_best"), F.lit(False))).drop("_best")
 

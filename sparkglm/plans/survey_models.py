@@ -23,6 +23,7 @@ from .common import Z975, frame
 
 PARTY3 = ["left", "independent", "right"]
 PREDICTORS = ["income_k", "education_rank", "age"]
+STEPS_DDL = "step int, removed_term string, aic double, n_coefficients int"
 
 
 def party_rows(spark: SparkSession, data_dir: str, predictors: list[str] = PREDICTORS) -> DataFrame:
@@ -124,6 +125,43 @@ def party_ordinal_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, out, "term string, estimate double, std_error double")
 
 
+def _ordinal_selection(spark: SparkSession, data_dir: str):
+    """Rounds of the selection, and the predictors and fit that it ends with.
+
+    Interviews equal in party and predictors are counted once for all fits.
+    """
+    answers = party_rows(spark, data_dir).groupBy("party3", *PREDICTORS).agg(F.count("*").alias("n")).persist()
+    category = F.array_position(F.array(*[F.lit(lv) for lv in PARTY3]), F.col("party3"))
+    fit_on = lambda kept: fit_proportional_odds(answers, category, 3, [(c, F.col(c)) for c in kept], weight=F.col("n"))
+    try:
+        kept = ["age", "education_rank", "income_k"]
+        fit = fit_on(kept)
+        steps = [(0, None, fit.aic, len(fit.beta))]
+        while kept:
+            trials = [(fit_on([c for c in kept if c != term]), term) for term in kept]
+            best, removed = min(trials, key=lambda t: t[0].aic)
+            if not best.aic < fit.aic:
+                break
+            fit, kept = best, [c for c in kept if c != removed]
+            steps.append((len(steps), removed, fit.aic, len(fit.beta)))
+    finally:
+        answers.unpersist()
+    return steps, kept, fit
+
+
+def party_ordinal_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backward selection by AIC of the proportional-odds party model's terms."""
+    return frame(spark, _ordinal_selection(spark, data_dir)[0], STEPS_DDL)
+
+
+def run_party_ordinal_selection(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the rounds, and the cut points and slopes of the final model."""
+    steps, kept, fit = _ordinal_selection(spark, data_dir)
+    names = ["left|independent", "independent|right", *kept]
+    write_small(frame(spark, steps, STEPS_DDL), f"{out_dir}/party_ordinal_selection/steps")
+    write_small(frame(spark, list(zip(names, fit.beta, fit.std_errors)), "term string, estimate double, std_error double"), f"{out_dir}/party_ordinal_selection/coefficients")
+
+
 def multinomial_probabilities(fit, predictors: list[str]) -> list:
     """Class probability Columns (left, independent, right) for a fitted party model."""
     p = len(predictors) + 1

@@ -33,6 +33,8 @@ SCHEMAS: dict[str, str] = {
     "age double, submitted_at timestamp, received_at timestamp, comment string",
     "screening_fixes": "fix_id long, screening_id long, fixed_at timestamp, "
     "chol double, sbp double, chd string, reason string",
+    "coronary_followups": "subject_id long, last_seen_at timestamp, event_at timestamp, event_type string",
+    "trial_replicates": "replicate_id long, trial_id long, replicate_no int, n_dead long, n_alive long",
     "lineitem": "l_orderkey long, l_partkey long, l_suppkey long, l_linenumber int, "
     "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
     "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
