@@ -83,8 +83,7 @@ def norm_sf(x) -> Column:
     return F.when(x > 0, t).otherwise(F.lit(1.0) - t)
 
 
-# Rational approximation of the normal quantile (Acklam), relative error
-# about 1e-9, followed by one Halley step against norm_cdf.
+# Rational approximation of the normal quantile (Acklam), relative error about 1e-9.
 _AK_A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
          1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
 _AK_B = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,

@@ -19,14 +19,3 @@ def clean_label(col: Column | str, case: str = "lower") -> Column:
     if case == "lower":
         return F.lower(trimmed)
     return trimmed
-
-
-def map_values(col: Column, mapping: dict, default=None) -> Column:
-    """Literal many-to-one map; values not listed become `default` (NULL)."""
-    expr = None
-    for k, v in mapping.items():
-        cond = col == F.lit(k)
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))

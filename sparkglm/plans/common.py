@@ -71,14 +71,6 @@ def grid_frame(spark: SparkSession, n: int, name: str = "i") -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias(name))
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    return fallback
-
-
 def group_table(spark: SparkSession, fit, values, ddl: str) -> DataFrame:
     """One row per fitted group: its keys followed by `values(g)` (a tuple).
 

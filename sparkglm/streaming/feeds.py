@@ -26,6 +26,8 @@ from ..functions.text import clean_label
 from ..functions.special import inv_logit
 from ..plans.common import risk_eta
 from ..sources import ingest
+from ..sources.sinks import write_table
+from ..sources.storage import shared_folder
 from ..sources.tables import SCHEMAS, read_table, schema_of
 
 LATE_SCREENING_DAYS = 7
@@ -38,19 +40,8 @@ def _later_than(arrived: str, made: str, days: int):
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of `job` under the session's shared storage.
-
-    Uses spark.checkpoint.dir, else the SparkContext checkpoint folder, else
-    the streaming checkpoint root, else the warehouse folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/sparkglm-streams/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of `job` under the session's shared storage."""
+    return f"{shared_folder(spark).rstrip('/')}/sparkglm-streams/{job}/{uuid.uuid4().hex}"
 
 
 def utc_day(col: str):
@@ -196,40 +187,40 @@ def apply_fixes_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> None:
-    """Log arriving fixes; fixes naming no clean visit are reported in `<work_dir>/orphans`.
+    """Log arriving fixes in `<work_dir>/fixes`.
 
-    The clean screening table is written once to `<work_dir>/clean` so every
-    batch checks against a stored table instead of recomputing it.
+    Fixes and visits are matched when the tables are read, against the
+    screenings delivered by then, since a visit may arrive after its fix.
     """
-    clean_path = f"{work_dir}/clean"
-    try:
-        clean = spark.read.parquet(clean_path)
-    except AnalysisException:
-        ingest.clean_screenings(spark, data_dir).write.mode("overwrite").parquet(clean_path)
-        clean = spark.read.parquet(clean_path)
-    ids = clean.select("screening_id")
-    fixes, orphans = f"{work_dir}/fixes", f"{work_dir}/orphans"
+    fixes = f"{work_dir}/fixes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, fixes, batch_id)
-        _write_batch(batch.join(ids, "screening_id", "left_anti"), orphans, batch_id)
 
     _run(_feed(spark, data_dir, "screening_fixes", max_files_per_trigger), handle, f"{work_dir}/checkpoint", trigger)
+    write_table(unmatched_fixes(spark, data_dir, work_dir), f"{work_dir}/orphans")
 
 
-def current_fixed_screenings(spark: SparkSession, work_dir: str) -> DataFrame:
-    clean = spark.read.parquet(f"{work_dir}/clean")
-    fixes = read_log(spark, f"{work_dir}/fixes", SCHEMAS["screening_fixes"]).drop("batch_id")
+def _logged_fixes(spark: SparkSession, work_dir: str) -> DataFrame:
     # A replayed batch overwrites its own folder, so every fix is logged once.
-    merged, _ = ingest.merge_fixes(clean, fixes)
-    return merged
+    return read_log(spark, f"{work_dir}/fixes", SCHEMAS["screening_fixes"]).drop("batch_id")
+
+
+def unmatched_fixes(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Logged fixes that name no clean visit so far."""
+    return _logged_fixes(spark, work_dir).join(ingest.clean_screenings(spark, data_dir).select("screening_id"), "screening_id", "left_anti")
+
+
+def current_fixed_screenings(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Every clean visit delivered so far, with the logged fixes applied."""
+    return ingest.merge_fixes(ingest.clean_screenings(spark, data_dir), _logged_fixes(spark, work_dir))[0]
 
 
 def stream_apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fix feed as a stream and return the corrected fields of every clean visit."""
     work = work_folder(spark, "apply_fixes")
     apply_fixes_stream(spark, data_dir, work)
-    return current_fixed_screenings(spark, work)
+    return current_fixed_screenings(spark, data_dir, work)
 
 
 # --------------------------------------------------------------------------

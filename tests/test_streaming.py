@@ -57,17 +57,22 @@ def test_screening_stream_equals_batch_after_restart(spark, odd_dir, tmp_path, r
 def test_fix_stream_equals_batch_merge(spark, odd_dir, tmp_path):
     src = tmp_path / "src"
     out, chunks = _split(odd_dir, src, "screening_fixes", "fixed_at", 3, reverse=True)
-    (src / "screenings.parquet").mkdir()
-    shutil.copy(f"{odd_dir}/screenings.parquet", src / "screenings.parquet" / "part-0.parquet")
+    visits, visit_chunks = _split(odd_dir, src, "screenings", "recorded_at", 2)
+    _write(visits, visit_chunks, 0, 1)
     shutil.copy(f"{odd_dir}/sites.parquet", src / "sites.parquet")
     work = str(tmp_path / "work")
     _write(out, chunks, 0, 1)
     feeds.apply_fixes_stream(spark, str(src), work, max_files_per_trigger=1)
+    # More fixes arrive before the restart, and visits that were unknown so far.
     _write(out, chunks, 1, 3)
+    _write(visits, visit_chunks, 1, 2)
     feeds.apply_fixes_stream(spark, str(src), work, max_files_per_trigger=1)
-    got = feeds.current_fixed_screenings(spark, work)
+    got = feeds.current_fixed_screenings(spark, str(src), work)
     want = cleaning.merge_screening_fixes(spark, str(src))
     assert _rows(got, "screening_id") == _rows(want, "screening_id")
+    known = {r.screening_id for r in want.select("screening_id").collect()}
+    unknown = {r.screening_id for r in spark.read.parquet(f"{work}/orphans").collect()}
+    assert unknown == {i for c in chunks for i in c["screening_id"].to_pylist()} - known
 
 
 def test_survey_counts_count_repeats_once(spark, odd_dir, tmp_path):
