@@ -15,7 +15,7 @@ from sparkglm.llm.mixing import mix_sources
 from sparkglm.llm.near_copies import near_copy_groups
 from sparkglm.llm.quality import keep_good, train
 from sparkglm.llm.sharding import shard_rows
-from sparkglm.llm.tables import shared_folder
+from sparkglm.sources.storage import shared_folder
 
 #: Weights that sources take in turn, and shards of the result.
 SOURCE_WEIGHTS = [1, 2, 3]

@@ -2,29 +2,9 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
+from pyspark.sql import DataFrame, functions as F
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, which all executors share.
-
-    Without one, a temporary folder serves a session on a single machine; a
-    cluster gets an error.
-    """
-    context = spark.sparkContext
-    current = context._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-    context.setCheckpointDir(folder)
-    return folder
+from sparkglm.sources.storage import shared_folder
 
 
 def durable(df: DataFrame) -> DataFrame:
