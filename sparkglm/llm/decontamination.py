@@ -1,16 +1,11 @@
 """Search for benchmark items in documents, tolerant of small edits.
 
-Edit distance between word sequences is turned into Hamming distance by a random
-walk (the CGK embedding): a pointer moves along the sequence and, at each step,
-a random bit that depends on the step and the word under it decides whether it
-advances.  Two sequences with few edits soon walk in step again, so their traces
-agree at most positions.  Several walks are taken, a few positions of each are
-sampled as a signature, and an item and a window of its size that agree in any
-signature are compared exactly.
-
-Only windows that can lie within the allowed distance are embedded.  An item cut
-into one more piece than it may have edits keeps at least one piece intact, so a
-document is searched around the places where it has such a piece.
+An item cut into one more piece than it may have edits keeps at least one piece
+intact.  Every place where a document has a piece of an item is therefore a
+candidate, and no match is without one.  There the item is aligned with the words
+around the piece; the alignment may start and end anywhere, so a stretch with
+dropped or added words counts only these, and a document may be shorter than the
+item.
 """
 
 from __future__ import annotations
@@ -22,62 +17,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sparkglm.llm.words import mix, run_hash, word_batches
+from sparkglm.llm.words import run_hash, word_batches
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.15
-#: Walks, and positions sampled from each.  One walk finds a passage whose trace
-#: differs in a tenth of its positions with probability 0.9**4 = 0.66, so twelve
-#: walks miss one in 400,000; at a third they still find 93 %.
-WALKS, SAMPLED = 12, 4
 #: Longest piece, in words, that is looked up.
 PIECE = 8
 #: Items searched in one pass over the documents.
 BLOCK = 20_000
+#: Cells of the alignments made at once.
+CELLS = 1 << 19
 
 
-def embed(sequences: np.ndarray, walks: int = WALKS, sampled: int = SAMPLED) -> np.ndarray:
-    """Signatures of equally long word sequences: one row per sequence, one value per walk.
+def closest_stretches(text: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, words: np.ndarray, begin: np.ndarray, size: int, most: int) -> np.ndarray:
+    """The stretch of `text` closest to each item, as rows of four: number of the item, first word, size and distance.
 
-    Sequences of one length are walked with the same random bits and sampled at
-    the same positions.
+    Item r has the `size` words of `words` from begin[r] on and is compared with
+    the words from first[r] to last[r].  One of its words is taken to stand where
+    it would if the item started at at[r], which may lie outside of these.  Of
+    equally close stretches the earliest and then the shortest counts; items with
+    more than `most` edits are left out.
     """
-    n, size = sequences.shape
-    padded = np.concatenate([sequences, np.zeros((n, 1), np.uint64)], axis=1)
-    signatures = np.zeros((n, walks), np.uint64)
-    for walk in range(walks):
-        rng = np.random.default_rng([size, walk])
-        steps = 3 * size
-        wanted = np.zeros(steps, bool)
-        wanted[rng.choice(steps, min(sampled, steps), replace=False)] = True
-        keys = rng.integers(0, 2**63, steps, dtype=np.uint64)
-        at = np.zeros(n, np.int64)
-        for step in range(int(np.flatnonzero(wanted)[-1]) + 1):
-            word = padded[np.arange(n), at]
-            if wanted[step]:
-                signatures[:, walk] = mix(signatures[:, walk] ^ word)
-            at = np.minimum(at + (mix(word ^ keys[step]) & np.uint64(1)).astype(np.int64), size)
-    return signatures
-
-
-def edit_distances(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Edit distance of each row of a to the same row of b, or most + 1 if it is larger."""
-    n, size = a.shape
-    far = most + 1
-    row = np.full((n, size + 1), far)
-    row[:, : most + 1] = np.arange(min(size, most) + 1)
-    for i in range(1, size + 1):
-        new = np.full((n, size + 1), far)
-        if i <= most:
-            new[:, 0] = i
-        for j in range(max(1, i - most), min(size, i + most) + 1):
-            new[:, j] = np.minimum(np.minimum(row[:, j], new[:, j - 1]) + 1, row[:, j - 1] + (a[:, i - 1] != b[:, j - 1]))
-        row = np.minimum(new, far)
-    return row[:, size]
+    # An alignment is worth `edit` for each edit, plus its start, which never adds up to an edit.
+    shift, edit = np.arange(2 * most + 1), 2 * most + 2
+    far = (most + 1) * edit
+    item, end = np.arange(len(at)), at[:, None] - most + shift
+    worth = np.where((end >= first[:, None]) & (end <= last[:, None]), shift, far)
+    for i in range(size):
+        new = worth + edit * (text[np.clip(end, 0, len(text) - 1)] != words[begin[item] + i][:, None])
+        new[:, :-1] = np.minimum(new[:, :-1], worth[:, 1:] + edit)
+        new = np.minimum.accumulate(new - edit * shift, axis=1) + edit * shift
+        end = end + 1
+        worth = np.where((end >= first[item, None]) & (end <= last[item, None]), np.minimum(new, far), far)
+        if i % 4 == 3 or i == size - 1:
+            near = (worth < far).any(axis=1)
+            item, end, worth = item[near], end[near], worth[near]
+    best = worth.argmin(axis=1)[:, None]
+    worth, end = np.take_along_axis(worth, best, 1)[:, 0], np.take_along_axis(end, best, 1)[:, 0]
+    start = at[item] - most + worth % edit
+    return np.stack([item, start, end - start, worth // edit])
 
 
 class Items:
-    """Benchmark items with their pieces and signatures."""
+    """Benchmark items with their pieces."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids = np.array(ids, np.int64)
@@ -87,10 +69,8 @@ class Items:
                 self.words[row + i] = words.hashes[words.first[i] : words.first[i + 1]]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.edits = (self.sizes * EDITS).astype(np.int64)
-        self.signatures = np.zeros((len(ids), WALKS), np.uint64)
-        for size in np.unique(self.sizes[self.sizes > 0]):
-            same = np.flatnonzero(self.sizes == size)
-            self.signatures[same] = embed(np.stack([self.words[i] for i in same]))
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.all_words = np.concatenate([*self.words, np.zeros(0, np.uint64)])
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for i in np.flatnonzero(self.sizes > 0):
             length = int(self.sizes[i] // (self.edits[i] + 1))
@@ -103,38 +83,31 @@ class Items:
 def search(texts: pa.Array, items: Items) -> np.ndarray:
     """Matches as rows of five: text, item, first word, size and distance."""
     matches = [np.zeros((5, 0), np.int64)]
+    longest = int(items.sizes.max(initial=0))
     for row, words in word_batches(texts, fold_case=True):
-        pairs = [np.zeros((2, 0), np.int64)]
+        places = [np.zeros(0, np.int64)]
+        span = len(words.hashes) + longest
         for length, pieces in items.pieces.items():
             hashes, at = words.windows(length)
             low = np.searchsorted(pieces["hash"], hashes)
             count = np.searchsorted(pieces["hash"], hashes, "right") - low
             hit = np.flatnonzero(count)
             place = np.repeat(low[hit], count[hit]) + np.arange(count[hit].sum()) - np.repeat(np.cumsum(count[hit]) - count[hit], count[hit])
-            start, item = np.repeat(at[hit], count[hit]) - pieces["start"][place], pieces["item"][place]
-            # Edits before the piece may have moved it, by one word each.
-            most = items.edits[item]
-            shift = np.arange((2 * most + 1).sum()) - np.repeat(np.cumsum(2 * most + 1) - 2 * most - 1, 2 * most + 1) - np.repeat(most, 2 * most + 1)
-            text = np.repeat(np.searchsorted(words.first, np.repeat(at[hit], count[hit]), "right") - 1, 2 * most + 1)
-            start, item = np.repeat(start, 2 * most + 1) + shift, np.repeat(item, 2 * most + 1)
-            inside = (start >= words.first[text]) & (start + items.sizes[item] <= words.first[text + 1])
-            pairs.append(np.stack([start[inside], item[inside]]))
-        start, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        found = [np.zeros((3, 0), np.int64)]
+            at = np.repeat(at[hit], count[hit])
+            text = np.searchsorted(words.first, at, "right") - 1
+            # Pieces of one item that stand as in the item give one place.
+            places.append(np.unique((pieces["item"][place] * len(words) + text) * span + at - pieces["start"][place] + longest))
+        rest, at = np.divmod(np.unique(np.concatenate(places)), span)
+        item, text = np.divmod(rest, len(words))
+        at -= longest
         for size in np.unique(items.sizes[item]):
-            same = items.sizes[item] == size
-            begin, which = start[same], item[same]
-            windows = words.hashes[begin[:, None] + np.arange(size)]
-            alike = (embed(windows) == items.signatures[which]).any(axis=1)
-            begin, which, windows = begin[alike], which[alike], windows[alike]
-            if len(begin):
-                most = int(items.edits[which[0]])
-                distance = edit_distances(windows, np.stack([items.words[i] for i in which]), most)
-                near = distance <= most
-                found.append(np.stack([begin[near], which[near], distance[near]]))
-        begin, which, distance = np.concatenate(found, axis=1)
-        text = np.searchsorted(words.first, begin, "right") - 1
-        matches.append(np.stack([row + text, which, begin - words.first[text], items.sizes[which], distance]))
+            same = np.flatnonzero(items.sizes[item] == size)
+            most = int(items.edits[item[same[0]]])
+            step = max(1, CELLS // (2 * most + 1))
+            for part in (same[i : i + step] for i in range(0, len(same), step)):
+                of = text[part]
+                which, start, n_words, distance = closest_stretches(words.hashes, words.first[of], words.first[of + 1], at[part], items.all_words, items.first[item[part]], int(size), most)
+                matches.append(np.stack([row + of[which], item[part][which], start - words.first[of[which]], n_words, distance]))
     return np.concatenate(matches, axis=1)
 
 
@@ -154,7 +127,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text, `benchmark` has item_id and text; other columns
     are ignored and letters A to Z compare alike in either case.  Returns one row
-    per document and item: doc_id, item_id, and of the closest place, the earliest
+    per document and item: doc_id, item_id, and of the closest stretch, the earliest
     if several are, first_word, n_words and distance in words.  Items under seven
     words must occur exactly.  NULL texts and items without words match nothing.
     The benchmark is searched in blocks of `BLOCK` items, each in one pass, so

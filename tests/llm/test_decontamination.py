@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from sparkglm.llm.decontamination import EDITS, contaminated, edit_distances
+from sparkglm.llm.decontamination import EDITS, closest_stretches, contaminated
 
 UPPER = {ord(c): c.upper() for c in "abcde"}
 
@@ -19,12 +19,22 @@ def distance(a, b):
     return row[-1]
 
 
-def test_edit_distances():
+def test_closest_stretches():
+    """Every stretch of a text is tried for items that have a word in place."""
     rng = np.random.default_rng(0)
-    a = rng.integers(0, 4, (300, 9)).astype(np.uint64)
-    b = np.where(rng.random((300, 9)) < 0.3, rng.integers(0, 4, (300, 9)), np.roll(a, 1, axis=1)).astype(np.uint64)
-    for most in (0, 2, 9):
-        assert edit_distances(a, b, most).tolist() == [min(most + 1, distance(x, y)) for x, y in zip(a.tolist(), b.tolist())]
+    for most in (0, 2, 3):
+        for _ in range(60):
+            text, item = rng.integers(0, 4, 14).astype(np.uint64), rng.integers(0, 4, 7).astype(np.uint64)
+            first, last = sorted(rng.choice(15, 2, replace=False).tolist())
+            at = int(rng.integers(first - 3, last))
+            got = closest_stretches(text, np.array([first]), np.array([last]), np.array([at]), item, np.array([0]), 7, most).T.tolist()
+            tried = [(distance(item.tolist(), text[a:b].tolist()), a, b - a) for a in range(first, last + 1) for b in range(a, last + 1)]
+            near = [x for x in tried if x[0] <= most]
+            # Stretches that are out of reach from the given place need not be found.
+            anchored = [(d, a, n) for d, a, n in near if any(first <= at + i < last and item[i] == text[at + i] and a <= at + i < a + n
+                        and distance(item[:i].tolist(), text[a : at + i].tolist()) + distance(item[i + 1 :].tolist(), text[at + i + 1 : a + n].tolist()) <= most for i in range(7))]
+            assert not got or (got[0][3], got[0][1], got[0][2]) in near
+            assert not anchored or (got[0][3], got[0][1], got[0][2]) <= min(anchored)
 
 
 def test_planted_items_are_found(spark):
@@ -38,8 +48,8 @@ def test_planted_items_are_found(spark):
         if d % 2:
             i = rng.randrange(len(items))
             copy, size = list(items[i]), len(items[i])
-            for _ in range(rng.randrange(0, int(size * EDITS) // 2 + 1)):
-                at = rng.randrange(1, len(copy) - 1)
+            for _ in range(rng.randrange(0, int(size * EDITS) + 1)):
+                at = rng.randrange(len(copy))
                 copy[at : at + 1] = rng.choice([[word()], [], [copy[at], word()]])
             (planted if copy == items[i] else edited).add((d, i))
             at = rng.randrange(len(words) + 1)
@@ -49,6 +59,17 @@ def test_planted_items_are_found(spark):
     bench = spark.createDataFrame([(i, " \n".join(w), 0) for i, w in enumerate(items)] + [(900, None, 0), (901, " ", 0)], "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): r for r in contaminated(table, bench).collect()}
     assert planted <= set(got) and all(got[p].distance == 0 for p in planted)
-    assert len(edited) > 60 and len(edited & set(got)) >= 0.9 * len(edited)
+    assert len(edited) > 60 and edited <= set(got)
     assert set(got) <= planted | edited
     assert contaminated(table, bench.limit(0)).count() == 0 and contaminated(table.limit(0), bench).count() == 0
+
+
+def test_dropped_words_and_short_documents(spark):
+    """Made-up items less the most words they may lose, within a text and as the whole of it."""
+    items = [[f"w{n}x{i}" for i in range(n)] for n in (7, 20, 40)]
+    cut = [[w for i, w in enumerate(item) if i % 7 != 3 or i // 7 >= int(len(item) * EDITS)] for item in items]
+    lost = [len(a) - len(b) for a, b in zip(items, cut)]
+    docs = [(i, " ".join(c)) for i, c in enumerate(cut)] + [(10 + i, " ".join(["before", *c, "after"])) for i, c in enumerate(cut)]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    want = [(10 * inside + i, i, inside, len(c), lost[i]) for inside in (0, 1) for i, c in enumerate(cut)]
+    assert lost == [1, 3, 6] and sorted(map(tuple, found.collect())) == want
