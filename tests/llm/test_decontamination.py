@@ -73,3 +73,18 @@ def test_dropped_words_and_short_documents(spark):
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
     want = [(10 * inside + i, i, inside, len(c), lost[i]) for inside in (0, 1) for i, c in enumerate(cut)]
     assert lost == [1, 3, 6] and sorted(map(tuple, found.collect())) == want
+
+
+def test_long_items_with_all_edits(spark):
+    """Made-up items of up to 1000 words are found with as many replaced, dropped and added words as they may have."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(5000)}"
+    items = [[word() for _ in range(n)] for n, many in ((100, 20), (400, 20), (1000, 2)) for _ in range(many)]
+    docs = []
+    for i, item in enumerate(items):
+        copy = [[w] for w in item]
+        for at in rng.sample(range(len(item)), int(len(item) * EDITS)):
+            copy[at] = rng.choice([[word()], [], [item[at], word()]])
+        docs.append((i, " ".join([word() for _ in range(50)] + sum(copy, []) + [word() for _ in range(50)])))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(len(items))]
