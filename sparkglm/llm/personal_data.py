@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have a form of
 their own.  They also seed a search for identifiers without one: the words next
 to known entities are patterns, patterns are scored by how often they stand next
-to known ones, instances by their patterns, and after a few rounds of that the
-instances between trusted patterns are taken as new identifiers.
+to known ones and instances by their patterns.  Likely instances count for their
+other patterns in turn, until the scores settle; those between trusted patterns
+are taken as new identifiers.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ BASE = {
 }
 #: Possible identifiers: 6 to 34 letters, digits and inner hyphens.
 CANDIDATE = {"identifier": r"(?<![A-Za-z0-9@.+-])(?=[A-Z-]{0,6}[0-9])[A-Z0-9](?:-?+[A-Z0-9]){5,33}+(?![A-Za-z0-9@-])"}
-#: Rounds of scoring; least number of different instances that a pattern has
-#: seen; least score of an instance that is taken.
-ROUNDS, SUPPORT, TRUST = 3, 5, 0.6
+#: Least number of different instances that a pattern has seen; least score of an
+#: instance that counts for its patterns, and of one that is taken.
+SUPPORT, LIKELY, TRUST = 5, 0.4, 0.6
+#: Scores have settled when none moves by more than this.
+SETTLED = 0.005
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -58,19 +61,30 @@ def discover(known: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate values that stand in the contexts of known entities.
 
     Both tables have value, before and after.  Known values score 1.  A pattern
-    scores the mean of its instances, counting one more that scores 0, and an
-    instance the mean of its patterns.  Returns the values that reach `TRUST`.
+    scores the mean of its instances, counting one more that scores 0 and those
+    under `LIKELY` as 0; an instance scores the mean of its patterns, without
+    those that no likely instance has reached yet.  Returns the values that reach
+    `TRUST`.  Values with the same patterns score alike and are handled as one.
     """
     mark = lambda df, seed: _patterns(df, "value").withColumn("seed", F.lit(seed))
-    links = mark(known, 1.0).unionByName(mark(candidates, 0.0)).groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
-    counts = links.groupBy("pattern").agg(F.count("*").alias("n"), F.max("seed").alias("any")).where(f"n >= {SUPPORT} and any > 0")
-    links = durable(links.join(counts.select("pattern"), "pattern"))
-    scored = links.withColumn("score", F.col("seed"))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("worth"))
-        values = links.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("worth")).alias("score"))
-        scored = durable(links.join(values, "value"))
-    return scored.where((F.col("seed") == 0) & (F.col("score") >= TRUST)).select("value").distinct()
+    links = mark(known, 1).unionByName(mark(candidates, 0)).groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    counts = links.groupBy("pattern").agg(F.count("*").alias("n"), F.sum("seed").alias("known")).where(f"n >= {SUPPORT}")
+    worth = durable(counts.withColumn("worth", F.when(F.col("known") > 0, F.col("known") / (F.col("n") + 1))))
+    values = links.where("seed = 0").join(worth.select("pattern"), "pattern").groupBy("value").agg(F.sort_array(F.collect_set("pattern")).alias("patterns"))
+    values = durable(values.select("value", "patterns", F.xxhash64("patterns").alias("alike")))
+    groups = values.groupBy("alike").agg(F.first("patterns").alias("patterns"), F.count("*").alias("many"))
+    groups = durable(groups.select("alike", "many", F.explode("patterns").alias("pattern")))
+    while True:
+        scores = groups.join(worth, "pattern").groupBy("alike").agg(F.avg("worth").alias("score"))
+        likely = groups.join(scores.where(F.col("score") >= LIKELY), "alike").groupBy("pattern").agg(F.sum(F.col("score") * F.col("many")).alias("found"))
+        now = F.when(F.coalesce("worth", "found").isNotNull(), (F.col("known") + F.coalesce("found", F.lit(0.0))) / (F.col("n") + 1))
+        # A pattern reached for the first time always calls for another round.
+        moved = F.abs(now - F.coalesce("worth", F.lit(-1.0)))
+        worth = durable(worth.join(likely, "pattern", "left").select("pattern", "n", "known", now.alias("worth"), moved.alias("moved")))
+        if (worth.agg(F.max("moved")).first()[0] or 0) <= SETTLED:
+            break
+    scores = groups.join(worth, "pattern").groupBy("alike").agg(F.avg("worth").alias("score"))
+    return values.join(scores.where(F.col("score") >= TRUST), "alike").select("value")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
