@@ -1,8 +1,9 @@
-"""Secrets in documents, told apart from published examples by who holds them.
+"""Secrets in documents, with the number of those who hold them.
 
-Candidates are found by their form.  A credential copied from a manual shows up
-in many places, a live one with one owner, so every candidate's hash is counted
-over the whole corpus by distinct repositories and owners.
+Secrets are found by their form.  A credential copied from a manual shows up in
+many places, but so does a live one in a document that was copied.  All are
+returned, each with the distinct owners and repositories that hold it in the
+whole corpus.
 """
 
 from __future__ import annotations
@@ -15,22 +16,19 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 #: Forms that count as secrets wherever they stand.  Runs that are too short can
 #: not match later either, so the least length is part of the last two patterns.
 BASE = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"(?<![0-9a-f])[0-9a-f]{24,}"}
-#: Forms of well-known services; they count as secrets only while owner-specific.
+#: Forms of well-known services.
 ISSUED = {
     "issued": r"(?<![A-Za-z0-9_])(?:gh[opsru]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})",
 }
-#: A value held by more owners or repositories than this is a copied example.
-MOST_OWNERS, MOST_REPOSITORIES = 1, 3
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
-    """Candidate secrets of all documents with their spread over the corpus.
+    """Secrets of all documents with their spread over the corpus.
 
     `docs` has doc_id, text, owner and repository; other columns are ignored.
     Returns one row per span: doc_id, text_hash, kind, start, end, secret_sha256,
-    n_owners, n_repositories and live, true for a value that stays with its owner.
-    Base kinds are always returned, service forms only while live.  NULL owners
-    count as one unknown owner.  Secrets themselves are not returned.
+    n_owners and n_repositories.  NULL owners count as one unknown owner.  Secrets
+    themselves are not returned.
     """
     spans = find_spans(docs.select("doc_id", "text"), BASE | ISSUED)
     secret = F.when(F.col("kind") == "assign", F.regexp_extract("value", ASSIGN, 1)).otherwise(F.col("value"))
@@ -39,16 +37,15 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     holders = docs.select(F.col("doc_id").alias("of"), F.xxhash64("text").alias("of_text"), F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository"))
     held = spans.join(holders, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")))
     spread = held.groupBy("secret_sha256").agg(F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories"))
-    found = spans.join(spread, "secret_sha256").withColumn("live", (F.col("n_owners") <= MOST_OWNERS) & (F.col("n_repositories") <= MOST_REPOSITORIES))
-    return found.where(F.col("live") | F.col("kind").isin(*BASE))
+    return spans.join(spread, "secret_sha256")
 
 
 def credentials_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets of every document.
+    """Secrets of every document, and how many owners and repositories hold each.
 
     The documents name no repository, so a source counts as an owner and its
     documents of one language as a repository.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("source").alias("owner"), F.concat_ws("/", "source", "lang").alias("repository"))
     spans = find_credentials(docs)
-    return describe_spans(spans, docs, list(BASE), ["start", "rank"])
+    return describe_spans(spans, docs, list(BASE), ["start", "rank"], ["n_owners", "n_repositories"])
