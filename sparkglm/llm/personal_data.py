@@ -26,8 +26,18 @@ BASE = {
     # 9 to 15 digits up to the last digit that phone punctuation connects.
     "phone": r"\+(?=[0-9])(?:[\x20().-]*+[0-9]){9,15}+(?![\x20().-]*+[0-9])",
 }
-#: Possible identifiers: 6 to 34 letters, digits and inner hyphens.
-CANDIDATE = {"identifier": r"(?<![A-Za-z0-9@.+-])(?=[A-Z-]{0,6}[0-9])[A-Z0-9](?:-?+[A-Z0-9]){5,33}+(?![A-Za-z0-9@-])"}
+#: What joins two letters or digits of one group.
+_JOINT = r"(?:[_-]|\.(?=[\p{Ll}0-9]))"
+#: A group with a digit, or a few letters that are no word.
+_GROUP = r"(?:(?:[A-Z]{2,4}|[A-Za-z])(?![\p{L}0-9_-])|(?:\p{L}{1,33}+-?+)?+[0-9](?:-?+[\p{L}0-9]){0,33}+(?![\p{L}0-9]))"
+#: Possible identifiers, 6 to 34 letters and digits: one group that is no plain
+#: word, or several with single spaces between, of which one has a digit.  A short
+#: word in front may belong to them or not, so both are tried.
+CANDIDATES = {
+    "identifier": rf"(?<![\p{{L}}0-9@.+-])(?<![\p{{L}}0-9]_)(?!\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}]*+(?!{_JOINT}?[\p{{L}}0-9]))[\p{{L}}0-9](?:{_JOINT}?+[\p{{L}}0-9]){{5,33}}+(?![\p{{L}}0-9@-])",
+    "grouped": rf"(?<![\p{{L}}0-9@.+_-])(?=(?:[A-Za-z]{{1,4}}\x20){{0,3}}+[\p{{L}}-]{{0,34}}+[0-9]){_GROUP}(?:\x20{_GROUP}){{1,11}}+(?![\p{{L}}0-9@-])",
+    "led": rf"(?<![\p{{L}}0-9@.+_-])[A-Za-z][a-z]{{1,3}}(?=\x20(?:[A-Za-z]{{1,4}}\x20){{0,3}}+[\p{{L}}-]{{0,34}}+[0-9])(?:\x20{_GROUP}){{1,11}}+(?![\p{{L}}0-9@-])",
+}
 #: Least number of different instances that a pattern has seen; least score of an
 #: instance that counts for its patterns, and of one that is taken.
 SUPPORT, LIKELY, TRUST = 5, 0.4, 0.6
@@ -42,10 +52,11 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def _known(spans: DataFrame) -> DataFrame:
-    """Without IP addresses that have a part over 255 and card numbers with a wrong check digit."""
+    """Without IP addresses that have a part over 255, card numbers with a wrong check digit and groups of another length."""
     up_to_255 = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
     parts_fit = F.forall(F.split("value", r"\."), lambda part: part.rlike(up_to_255))
-    valid = F.when(F.col("kind") == "ip", parts_fit).when(F.col("kind") == "card", passes_luhn(digits_of(F.col("value")))).otherwise(True)
+    valid = F.when(F.col("kind") == "ip", parts_fit).when(F.col("kind") == "card", passes_luhn(digits_of(F.col("value"))))
+    valid = valid.when(F.col("kind").isin("grouped", "led"), F.char_length(F.regexp_replace("value", r"[^\p{L}0-9]", "")).between(6, 34)).otherwise(True)
     return spans.where(valid)
 
 
@@ -92,17 +103,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text; other columns are ignored.  Returns doc_id,
     text_hash, kind (email, ip, card, phone, identifier), start and end in code
-    points.  Identifiers never overlap the other kinds.
+    points.  Identifiers never overlap each other or the other kinds.  Plain words
+    are never taken as identifiers.
     """
-    spans = durable(_known(find_spans(docs.select("doc_id", "text"), BASE | CANDIDATE)))
-    known, candidates = spans.where("kind <> 'identifier'"), spans.where("kind = 'identifier'")
+    spans = durable(_known(find_spans(docs.select("doc_id", "text"), BASE | CANDIDATES)))
+    base = F.col("kind").isin(*BASE)
+    known = spans.where(base)
     # A span of the other kinds that starts earlier and ends later, or starts inside, overlaps.
-    by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.col("kind") == "identifier")
-    reach = F.max(F.when(F.col("kind") != "identifier", F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    coming = F.min(F.when(F.col("kind") != "identifier", F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start", ~base)
+    reach = F.max(F.when(base, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    coming = F.min(F.when(base, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     alone = (F.coalesce("reach", F.lit(0)) <= F.col("start")) & (F.coalesce("coming", F.col("end")) >= F.col("end"))
-    free = spans.withColumn("reach", reach).withColumn("coming", coming).where((F.col("kind") == "identifier") & alone)
+    free = spans.withColumn("reach", reach).withColumn("coming", coming).where(~base & alone)
     found = free.join(discover(known, free), "value")
+    # Of overlapping identifiers the first and longest stays.
+    longest = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("taken", F.coalesce(F.max("end").over(longest), F.lit(0))).where("taken <= start").withColumn("kind", F.lit("identifier"))
     columns = ["doc_id", "text_hash", "kind", "start", "end"]
     return known.select(*columns).unionByName(found.select(*columns))
 
