@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkglm.llm.labelled_pages import labelled_pages
 
-#: Comments and elements whose content is not text, other declarations, and tags.
+#: Comments, svg elements closed in their own tag, elements whose content is not
+#: text, other declarations, and tags.  A slash that ends a bare value closes nothing.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|title|textarea|noscript|iframe|svg)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)|[^=>/"']++|/(?!>))*+/>"""
+    r"""|<(script|style|template|title|textarea|noscript|iframe|svg)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"""
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")

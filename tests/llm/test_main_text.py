@@ -37,6 +37,11 @@ def test_page_without_semantic_tags():
     assert main_text(PAGE, train()) == "On the tides\nThe moon pulls the water, and the water follows & returns twice a day.\nSailors know that well."
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", '<svg class="icon" title="a > b" />', "<SVG hidden/>", "<svg><title>no</title></svg>", "<svg width=5/>no</svg>", "<svg a='/'>no<path d='x'/></svg>"])
+def test_text_after_an_icon(icon):
+    assert [text for *_, text in blocks(f"<p>One {icon}two</p><p>three</p><svg>no</svg><p>four</p>")] == ["One two", "three", "four"]
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "<!-- x", "<script>a", "</p></div>", "<p class='a>b", "&", "<" * 5000, "<div>" * 20000, "<p>" * 20000 + "x", "</a>" * 9])
 def test_broken_markup(html):
     assert all(text.strip() for *_, text in blocks(html))
