@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkglm.llm.words import LINE_SEPARATORS, WordBatch, list_rows, mix, text_batches
+from sparkglm.llm.words import LINE_SEPARATORS, WORD_SEPARATORS, WordBatch, list_rows, text_batches
 
 #: Labelled documents that a classifier is fitted on at most; those with the smallest hashes are taken.
 TRAINING_ROWS = 4096
@@ -24,14 +24,20 @@ TRAINING_ROWS = 4096
 FEATURES = 1024
 #: A document stays with at least this probability of good quality and less than this of being toxic.
 GOOD, TOXIC = 0.5, 0.5
+#: Bytes of text scored at once, in whole texts, and bytes cut into grams at once.
+SCORED_BYTES, GRAM_BYTES = 1 << 19, 1 << 17
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _FILTER_BITS = 22
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return total[first[1:]] - total[first[:-1]]
+    """Sum of the values of each text, without a running total as wide as the values."""
+    sums = np.zeros(len(first) - 1, np.int64)
+    filled = first[1:] > first[:-1]
+    if filled.any():
+        sums[filled] = np.add.reduceat(values[: first[-1]], first[:-1][filled], dtype=np.int64)
+    return sums
 
 
 def _seen_before(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,37 +54,45 @@ def _seen_before(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 
 def text_measures(data: np.ndarray, offsets: np.ndarray, words: WordBatch) -> dict[str, np.ndarray]:
     """Counts of words, their characters, symbols, repeated lines and words in repeated five-word windows."""
-    later_bytes = np.concatenate([[0], np.cumsum((data & 0xC0) == 0x80, dtype=np.int64)])
-    lengths = words.ends - words.starts - (later_bytes[words.ends] - later_bytes[words.starts])
     lines = WordBatch(data, offsets, separators=LINE_SEPARATORS)
     worded = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
     before, _ = _seen_before(lines.text_of_word()[worded], lines.hashes[worded])
-    copies = np.zeros(len(lines.hashes), np.int64)
+    copies = np.zeros(len(lines.hashes), bool)
     copies[worded] = before
     windows, at = words.windows(5)
     _, twice = _seen_before(np.searchsorted(words.first, at, "right") - 1, windows)
-    change = np.zeros(len(words.hashes) + 1, np.int64)
+    change = np.zeros(len(words.hashes) + 1, np.int8)
     change[at[twice]] += 1
     change[at[twice] + 5] -= 1
     return {
         "n_words": np.diff(words.first).astype(np.int64),
-        "word_chars": _sums(lengths, words.first),
+        "word_chars": _sums(~WORD_SEPARATORS[data] & ((data & 0xC0) != 0x80), offsets),
         "n_symbols": _sums(_SYMBOL[data], offsets),
         "n_dup_lines": _sums(copies, lines.first),
-        "n_repeat_words": _sums(np.cumsum(change)[:-1] > 0, words.first),
+        "n_repeat_words": _sums(np.cumsum(change, dtype=np.int8)[:-1] > 0, words.first),
     }
 
 
-def gram_ids(data: np.ndarray, offsets: np.ndarray, fold: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features of each text: case-folded words and four-byte grams, as (ids, texts) of either kind."""
+def feature_ids(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of each text, case-folded words and four-byte grams: ids and the text of each.
+
+    `wanted` marks the leading bits of the ids to return; without it all are returned.
+    """
+    fold = WordBatch(data, offsets, fold_case=True)
     words = (fold.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    n = max(0, len(data) - 3)
-    wide = data.astype(np.uint32)
-    grams = (wide[:n] | wide[1 : n + 1] << 8 | wide[2 : n + 2] << 16 | wide[3 : n + 3] << 24) * np.uint32(2654435769)
-    grams = (grams ^ grams >> np.uint32(15)) & np.uint32(0xFFFFFFFE)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    inside = owner[:n] == owner[3 : n + 3]
-    return words, fold.text_of_word(), grams[inside], owner[:n][inside]
+    place = np.arange(len(words)) if wanted is None else np.flatnonzero(wanted[words >> np.uint32(32 - _FILTER_BITS)])
+    ids, texts = [words[place]], [np.searchsorted(fold.first, place, "right") - 1]
+    for at in range(0, max(0, len(data) - 3), GRAM_BYTES):
+        wide = data[at : at + GRAM_BYTES + 3].astype(np.uint32)
+        n = len(wide) - 3
+        grams = (wide[:n] | wide[1 : n + 1] << 8 | wide[2 : n + 2] << 16 | wide[3 : n + 3] << 24) * np.uint32(2654435769)
+        grams = (grams ^ grams >> np.uint32(15)) & np.uint32(0xFFFFFFFE)
+        place = np.arange(n) if wanted is None else np.flatnonzero(wanted[grams >> np.uint32(32 - _FILTER_BITS)])
+        owner = np.searchsorted(offsets, place + at, "right") - 1
+        inside = offsets[owner + 1] >= place + at + 4
+        ids.append(grams[place[inside]])
+        texts.append(owner[inside])
+    return np.concatenate(ids), np.concatenate(texts)
 
 
 @dataclass
@@ -148,8 +162,8 @@ def fit(features: list[np.ndarray], labels: np.ndarray) -> Classifier:
 def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_batches(batch.column(1)):
-            words, owner, grams, gram_owner = gram_ids(data, offsets, WordBatch(data, offsets, fold_case=True))
-            pairs = np.unique(np.concatenate([owner, gram_owner]).astype(np.uint64) << np.uint64(32) | np.concatenate([words, grams]))
+            found, owner = feature_ids(data, offsets)
+            pairs = np.unique(owner.astype(np.uint64) << np.uint64(32) | found)
             first = np.searchsorted(pairs >> np.uint64(32), np.arange(len(offsets), dtype=np.uint64))
             ids = list_rows((pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), first)
             yield pa.record_batch([batch.column(c).slice(row, len(offsets) - 1) if c != 1 else ids for c in range(4)], names=["doc_id", "ids", "quality", "toxic"])
@@ -180,13 +194,10 @@ def verdicts(texts: pa.Array, good: Classifier, toxic: Classifier) -> pa.RecordB
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[used] = True
     parts = []
-    for _, data, offsets in text_batches(texts):
+    for _, data, offsets in text_batches(texts, SCORED_BYTES):
         n = len(offsets) - 1
         measures = text_measures(data, offsets, WordBatch(data, offsets))
-        words, owner, grams, gram_owner = gram_ids(data, offsets, WordBatch(data, offsets, fold_case=True))
-        keep_words, keep_grams = maybe[words >> np.uint32(32 - _FILTER_BITS)], maybe[grams >> np.uint32(32 - _FILTER_BITS)]
-        ids = np.concatenate([words[keep_words], grams[keep_grams]])
-        owners = np.concatenate([owner[keep_words], gram_owner[keep_grams]])
+        ids, owners = feature_ids(data, offsets, maybe)
         failed = (measures["n_words"] < 10) | (100 * measures["n_repeat_words"] > 20 * measures["n_words"])
         p_good, p_toxic = good.probability(n, ids, owners), toxic.probability(n, ids, owners)
         kept = ~failed & (p_good >= GOOD) & (p_toxic < TOXIC)

@@ -18,9 +18,9 @@ def find_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     to positions; only texts with a match leave their task, without the parts.
     """
     tried = [F.when(F.col("text").rlike(p), F.struct(F.lit(k).alias("kind"), F.lit(p).alias("pattern"))) for k, p in patterns.items()]
-    hits = docs.select("doc_id", "text", F.explode(F.array_compact(F.array(*tried))).alias("hit"))
+    hits = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.explode(F.array_compact(F.array(*tried))).alias("hit"))
     cut = F.arrays_zip(F.split("text", F.col("hit.pattern"), -1).alias("part"), F.regexp_extract_all("text", F.col("hit.pattern"), F.lit(0)).alias("value"))
-    rows = hits.select("doc_id", F.xxhash64("text").alias("text_hash"), "hit.kind", F.posexplode(cut).alias("n", "cut"))
+    rows = hits.select("doc_id", "text_hash", "hit.kind", F.posexplode(cut).alias("n", "cut"))
     rows = rows.select("doc_id", "text_hash", "kind", "n", "cut.value", F.char_length("cut.part").alias("gap"),
                        F.right("cut.part", F.lit(CONTEXT)).alias("before"), F.left("cut.part", F.lit(CONTEXT)).alias("after")).distinct()
     order = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("n")
