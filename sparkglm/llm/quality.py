@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkglm.llm.words import LINE_SEPARATORS, WORD_SEPARATORS, WordBatch, list_rows, text_batches
+from sparkglm.llm.words import LINE_SEPARATORS, WORD_SEPARATORS, WordBatch, list_rows, sums, text_batches
 
 #: Labelled documents that a classifier is fitted on at most; those with the smallest hashes are taken.
 TRAINING_ROWS = 4096
@@ -31,15 +31,6 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _FILTER_BITS = 22
 
 
-def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sum of the values of each text, without a running total as wide as the values."""
-    sums = np.zeros(len(first) - 1, np.int64)
-    filled = first[1:] > first[:-1]
-    if filled.any():
-        sums[filled] = np.add.reduceat(values[: first[-1]], first[:-1][filled], dtype=np.int64)
-    return sums
-
-
 def _seen_before(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, whether its text has it earlier, and whether it has it anywhere else."""
     order = np.lexsort((np.arange(len(hashes)), hashes, text))
@@ -66,10 +57,10 @@ def text_measures(data: np.ndarray, offsets: np.ndarray, words: WordBatch) -> di
     change[at[twice] + 5] -= 1
     return {
         "n_words": np.diff(words.first).astype(np.int64),
-        "word_chars": _sums(~WORD_SEPARATORS[data] & ((data & 0xC0) != 0x80), offsets),
-        "n_symbols": _sums(_SYMBOL[data], offsets),
-        "n_dup_lines": _sums(copies, lines.first),
-        "n_repeat_words": _sums(np.cumsum(change, dtype=np.int8)[:-1] > 0, words.first),
+        "word_chars": sums(~WORD_SEPARATORS[data] & ((data & 0xC0) != 0x80), offsets),
+        "n_symbols": sums(_SYMBOL[data], offsets),
+        "n_dup_lines": sums(copies, lines.first),
+        "n_repeat_words": sums(np.cumsum(change, dtype=np.int8)[:-1] > 0, words.first),
     }
 
 

@@ -40,6 +40,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text, without a running total as wide as the values."""
+    sums = np.zeros(len(first) - 1, np.int64)
+    filled = first[1:] > first[:-1]
+    if filled.any():
+        sums[filled] = np.add.reduceat(values[: first[-1]], first[:-1][filled], dtype=np.int64)
+    return sums
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least n of each."""
     if len(_powers.get("up", ())) < n:
