@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from sparkglm.llm.mixing import mix_sources
+from sparkglm.llm.mixing import mix_sources, take_mix
 from sparkglm.llm.sharding import communication_matrix, hypergeometric, shard_rows
 
 
@@ -41,6 +41,22 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(7), [1, 2, 3]).collect()))
 
 
+def test_longer_documents_are_worth_more_copies(spark):
+    # Sixteen times the words are worth twice the copies; the second source only makes room for less than all.
+    rows = [(i, "a", "w " * (4 if i % 2 else 64)) for i in range(4000)] + [(i, "b", "w " * 20) for i in range(4000, 8000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), [1, 3]).collect()
+    copies = {n: np.mean([r.copies for r in got if r.source == "a" and r["size"] == n]) for n in (4, 64)}
+    assert 0.1 < copies[4] < 0.9 and abs(copies[64] / copies[4] - 2) < 0.15
+
+
+def test_mix_leaves_columns_alone(spark):
+    columns = ["of", "copy", "size", "chance", "row", "target", "copies", "length", "last", "whole"]
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "w w w", *[str(i)] * len(columns)) for i in range(50)], "doc_id long, source string, text string, " + ", ".join(f"`{c}` string" for c in columns))
+    got = take_mix(docs, [1, 2])
+    assert got.columns == docs.columns and all(set(r[3:]) == {str(r.doc_id)} for r in got.collect())
+    assert take_mix(docs.limit(0), [1]).count() == 0
+
+
 def test_mix_of_nothing(spark):
     kind = "doc_id long, source string, text string"
     assert mix_sources(spark.createDataFrame([], kind), [1]).count() == 0
