@@ -1,17 +1,18 @@
 """From raw documents to shuffled shards of training text.
 
 Each stage takes the documents that the one before it left, written as Parquet
-and read again, and its decisions take effect on the rows.
+and read again, and its decisions take effect on the rows.  Further columns pass
+through unchanged, whatever their names.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkglm.llm.decontamination import without_benchmark
-from sparkglm.llm.mixing import mix_sources
+from sparkglm.llm.mixing import take_mix
 from sparkglm.llm.near_copies import near_copy_groups
 from sparkglm.llm.quality import keep_good, train
 from sparkglm.llm.sharding import shard_rows
@@ -23,29 +24,31 @@ SHARDS = 16
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the text rules or the classifiers."""
+    """Drop documents that fail the text rules or the classifiers; texts that are NULL or empty fail."""
     return keep_good(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest identifier of each group of near copies."""
+    """Keep the document with the smallest identifier of each group of near copies.
+
+    Rows without an identifier stay, and rows that share one stay or go together.
+    """
     groups = near_copy_groups(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; NULL texts hold none."""
     return without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources have their target weights."""
-    mixed = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(docs.columns)
+    """Repeat or drop documents so that sources have their target weights; NULL is a source too."""
+    return take_mix(docs, SOURCE_WEIGHTS)
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its slot there."""
+    """Give every row its shard and its slot there, repeated rows too."""
     return shard_rows(docs, SHARDS)
 
 
