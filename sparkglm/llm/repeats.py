@@ -25,7 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from sparkglm.llm.tables import durable
 from sparkglm.llm.words import WordBatch, mix, pack_texts, unpack_texts, word_batches
+from sparkglm.operators.ranks import rank_rows
 
 #: Words of the shortest passage that counts as repeated.
 WINDOW = 20
@@ -204,11 +206,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns doc_id, n_words and n_removed of the input text, and text, the words
     that stay joined by single spaces.  NULL and blank texts give zero words.
     Exact copies of a text are settled first: all but the one with the smallest
-    doc_id lose every word if they have `window` words or more.  Rows with a
-    NULL or repeated doc_id are outside the contract: the first are dropped and
-    the second treated as separate texts at the same place.
+    doc_id lose every word if they have `window` words or more.  Each row is a
+    text of its own: rows that share a doc_id are read in the order of their
+    texts, and rows without one come last.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _cut_repeats(docs, window)
+    place = F.coalesce("doc_id", F.lit(2**63 - 1))
+    numbered = durable(rank_rows(docs.withColumn("place", place), [], [F.col("place"), F.isnull("doc_id"), F.col("text")], "row"))
+    kept = _cut_repeats(numbered.select(F.col("row").alias("doc_id"), "text"), window).withColumnRenamed("doc_id", "row")
+    return kept.join(numbered.select("row", "doc_id"), "row").select("doc_id", "n_words", "n_removed", "text")
+
+
+def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
+    """`remove_repeats` of rows with distinct doc_ids and texts that are not NULL."""
+    docs = docs.where("doc_id is not null")
     # The same filter that inner joins put here lets all joins read one shuffle of the texts.
     packed = docs.mapInArrow(pack_texts, "doc_id long, packed binary").where("doc_id is not null")
     spans = _spans(docs, packed, window)

@@ -59,3 +59,11 @@ def test_empty_table_and_extra_columns(spark):
     assert remove_repeats(docs).count() == 0
     docs = spark.createDataFrame([(1, "a b", 3, None)], "doc_id long, text string, words int, edge string")
     assert [tuple(r) for r in remove_repeats(docs).collect()] == [(1, 2, 0, "a b")]
+
+
+def test_every_row_is_its_own_text(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(7, f"b {passage}"), (7, f"a {passage} end"), (7, "short"), (None, passage), (None, None), (3, "x"), (7, "short")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(7, 27, 0, f"a {passage} end"), (7, 26, 25, "b"), (7, 1, 0, "short"), (7, 1, 0, "short"), (None, 25, 25, ""), (None, 0, 0, ""), (3, 1, 0, "x")]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
