@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.special import norm_ppf
+from .grouped import durable
 
 _TWO53 = float(2**53)
 
@@ -40,36 +41,28 @@ def rank_rows(
     rank_col: str = "rank",
     uniform: Column | None = None,
     rows_per_bucket: int = 2_000_000,
-    bucket_sample_error: float = 1e-3,
 ) -> DataFrame:
     """1-based row number within `keys` by ascending `order`, computed bucket by bucket.
 
-    `order` holds plain columns (ascending); the first one also cuts buckets.
-
     If `uniform` is given it must be the first sort key and lie in (0, 1): a
     group of n rows is cut into ceil(n / rows_per_bucket) equal-width slices
-    of it.  Otherwise the first order column is cut at approximate quantile
-    boundaries found in one pass; equal values always share a bucket, so
-    the ranks are exact.
+    of it.  Otherwise buckets are ranges of the whole sort key, so rows that tie
+    on its first columns, or on all of them, are still spread over tasks.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn")) if keys else df.agg(F.count(F.lit(1)).alias("_gn"))
     if uniform is not None:
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn")) if keys else df.agg(F.count(F.lit(1)).alias("_gn"))
         nb = F.greatest(F.lit(1), F.ceil(F.col("_gn") / float(rows_per_bucket))).cast("long")
         sized = counts.select(*keys, nb.alias("_nb"))
-        # One row per group: small unless there are millions of groups.
-        withb = (df.join(F.broadcast(sized), keys) if keys else df.crossJoin(F.broadcast(sized)))
+        withb = df.join(sized, keys) if keys else df.crossJoin(F.broadcast(sized))
         withb = withb.withColumn("_bucket", F.least(F.floor(uniform * F.col("_nb")), F.col("_nb") - 1).cast("long")).drop("_nb")
     else:
-        total = counts.agg(F.max("_gn")).collect()[0][0] or 0
-        nb = max(1, math.ceil(total / rows_per_bucket))
-        if nb == 1:
+        total = df.count()
+        if total <= rows_per_bucket:
             withb = df.withColumn("_bucket", F.lit(0).cast("long"))
         else:
-            first = order[0]
-            probs = [i / nb for i in range(1, nb)]
-            bounds = df.agg(F.percentile_approx(first, probs, int(1 / bucket_sample_error)).alias("b")).collect()[0]["b"]
-            arr = F.array(*[F.lit(float(b)) for b in bounds])
-            withb = df.withColumn("_bucket", F.size(F.filter(arr, lambda b: b < first)).cast("long"))
+            # Written, because ranges found again could differ and rows would change their bucket.
+            ranges = df.withColumn("_tie", F.rand(1)).repartitionByRange(math.ceil(total / rows_per_bucket), *keys, *order, "_tie")
+            withb = durable(ranges.drop("_tie").withColumn("_bucket", F.spark_partition_id().cast("long")))
     per_bucket = withb.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     w_off = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_off"))

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from sparkglm.operators import ranks
+from sparkglm.operators.grouped import durable
 from sparkglm.operators.ranks import rank_rows
 from sparkglm.plans import density
 
@@ -20,6 +22,17 @@ def test_rank_rows_matches_sorted_order_across_buckets(spark):
     np.testing.assert_array_equal(got.to_numpy(), exp.set_index("id")["r"].sort_index().to_numpy())
 
 
+def test_rank_rows_spreads_ties(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ranks, "durable", lambda df: written.append(durable(df)) or written[-1])
+    # Nine rows in ten are equal in the whole sort key.
+    df = spark.createDataFrame([(i, 1.0 if i % 10 else float(i)) for i in range(3000)], "id long, v double").repartition(6)
+    rows = rank_rows(df, [], [F.col("v")], "r", rows_per_bucket=300).toPandas()
+    assert sorted(rows.r) == list(range(1, 3001))
+    assert (rows.sort_values("r").v.diff().dropna() >= 0).all()
+    assert max(r["count"] for r in written[0].groupBy("_bucket").count().collect()) < 600
+
+
 def test_kernel_sums_match_brute_force(spark):
     rng = np.random.default_rng(4)
     v = np.round(rng.normal(100, 20, size=300))
