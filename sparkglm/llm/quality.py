@@ -217,14 +217,12 @@ def judge_quality(docs: DataFrame, classifiers: tuple[Classifier, Classifier]) -
 
 def keep_good(docs: DataFrame, classifiers: tuple[Classifier, Classifier]) -> DataFrame:
     """The rows of `docs`, with all their columns, whose text gets the verdict kept."""
-    at = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(verdicts(batch.column(at), *classifiers)["kept"])
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return verdicts(texts, *classifiers)["kept"] if len(texts) else pa.array([], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(good("text"))
 
 
 def quality_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once.  Longer texts are cut between words, never inside one.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Texts handled at once, so that a text's number fits 16 bits.
 MOST_TEXTS = 1 << 15
 
