@@ -118,28 +118,29 @@ def _newton(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, steps: int = 25)
     return w
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray) -> Classifier:
-    """Fit on distinct feature ids per document and 0/1 labels; constant labels give a constant probability."""
+def fit(ids: np.ndarray, first: np.ndarray, labels: np.ndarray) -> Classifier:
+    """Fit on 0/1 labels of documents, where document i has the distinct features ids[first[i]:first[i + 1]].
+
+    Constant labels give a constant probability.
+    """
     n = len(labels)
     prior = np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5))
     if not 2 <= labels.sum() <= n - 2:
         return Classifier(np.zeros(1, np.uint32), np.zeros(1), 0.0, float(prior))
     held = np.arange(n) % 4 == 3
-    ids = np.concatenate(features)
-    rows = np.repeat(np.arange(n), [len(f) for f in features])
-    used = ~held[rows]
-    known, place = np.unique(ids[used], return_inverse=True)
-    counts = np.bincount(place)
-    positive = np.bincount(place, labels[rows[used]])
+    sizes = np.diff(first)
+    known, counts = np.unique(ids[np.repeat(~held, sizes)], return_counts=True)
+    of_label, times = np.unique(ids[np.repeat(~held & (labels == 1), sizes)], return_counts=True)
+    positive = np.zeros(len(known))
+    positive[np.searchsorted(known, of_label)] = times
     share = labels[~held].mean()
     # Standardised excess of positive documents; the small constant keeps rare grams from leading.
     excess = (positive - counts * share) / np.sqrt(counts * share * (1 - share) + 1)
     chosen = np.sort(np.argsort(-np.abs(excess), kind="stable")[:FEATURES])
     known = known[chosen]
-    place = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-    hit = known[place] == ids
     x = np.zeros((n, len(known) + 1))
-    x[rows[hit], place[hit]] = 1
+    for i in range(n):
+        x[i, :-1] = np.isin(known, ids[first[i] : first[i + 1]])
     x[:, -1] = 1
     penalty = np.full(x.shape[1], 1.0)
     penalty[-1] = 1e-3
@@ -173,10 +174,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     got = texts.select("doc_id", "text", "quality", "toxic").mapInArrow(_training_features, "doc_id long, ids array<int>, quality int, toxic int").toArrow().sort_by([("doc_id", "ascending")])
     ids = got["ids"].combine_chunks()
     if not len(ids):
-        return fit([], np.zeros(0)), fit([], np.zeros(0))
-    where, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).view(np.uint32)
-    features = [flat[a:b] for a, b in zip(where[:-1], where[1:])]
-    return fit(features, got["quality"].to_numpy()), fit(features, got["toxic"].to_numpy())
+        ids = pa.array([[]], pa.list_(pa.int32()))[:0]
+    first, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).view(np.uint32)
+    return fit(flat, first, got["quality"].to_numpy()), fit(flat, first, got["toxic"].to_numpy())
 
 
 def verdicts(texts: pa.Array, good: Classifier, toxic: Classifier) -> pa.RecordBatch:
