@@ -1,30 +1,42 @@
 """Search for benchmark items in documents, tolerant of small edits.
 
-An item cut into one more piece than it may have edits keeps at least one piece
-intact.  Every place where a document has a piece of an item is therefore a
-candidate, and no match is without one.  There the item is aligned with the words
-around the piece; the alignment may start and end anywhere, so a stretch with
-dropped or added words counts only these, and a document may be shorter than the
-item.
+A random walk reads a text word by word: at each step the word under it decides,
+by a coin tossed per word and step, whether the walk moves on or stays.  Two texts
+that differ by a few inserted, dropped or replaced words fall back into step with
+each other, so that their walks mostly read the same word at the same step: edit
+distance becomes Hamming distance.  A few sampled steps of a walk make a key, and
+texts with an equal key in one of several walks are candidates.
+
+The sampled steps are early ones, since late ones depend on more words and so on
+more edits.  In exchange, walks start at every word of an item and of a document.
+Longer items thus get more keys, and recall does not fall with their length.
+
+At each candidate the item is aligned with the words around it; the alignment may
+start and end anywhere, so a stretch with dropped or added words counts only
+these, and a document may be shorter than the item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sparkglm.llm.words import run_hash, word_batches
+from sparkglm.llm.words import mix, run_hash, word_batches
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.15
-#: Longest piece, in words, that is looked up.
-PIECE = 8
+#: Sampled steps of each random walk, counted from 0: all ways to take three of the steps 1 to 7
+#: in which neighbours are at most three steps apart, every second one.
+WALKS = [(0, *steps) for steps in combinations(range(1, 8), 3) if max(np.diff((0, *steps))) <= 3][::2]
+#: Words at different places that a key must hold.
+PLACES = 3
 #: Items searched in one pass over the documents.
-BLOCK = 20_000
+BLOCK = 5_000
 #: Cells of the alignments made at once.
 CELLS = 1 << 19
 
@@ -58,26 +70,83 @@ def closest_stretches(text: np.ndarray, first: np.ndarray, last: np.ndarray, at:
     return np.stack([item, start, end - start, worth // edit])
 
 
+def walk_keys(words: np.ndarray, first: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the walks from every word, and the words they start from.
+
+    Text i has the words from first[i] to first[i + 1].  Walks that leave their
+    text or hardly move before the last sampled step have no key.
+    """
+    steps = WALKS[walk]
+    padded = np.concatenate([words, np.zeros(steps[-1] + 1, np.uint64)])
+    coins = mix(padded + np.uint64(walk + 1)).astype(np.uint8)
+    at = np.arange(len(words))
+    key, places, read = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int8), at - 1
+    for step in range(steps[-1] + 1):
+        if step in steps:
+            key = mix(key + padded[at])
+            places += at != read
+            read = at
+        at = at + (coins[at] >> step & 1)
+    start = np.flatnonzero((places >= PLACES) & (read < np.repeat(first[1:], np.diff(first))))
+    return key[start], start
+
+
 class Items:
-    """Benchmark items with their pieces."""
+    """Benchmark items and what is looked up for them.
+
+    Only their words travel to the executors; the keys are made there.
+    """
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids = np.array(ids, np.int64)
-        self.words = [np.zeros(0, np.uint64)] * len(ids)
-        for row, words in word_batches(pa.array(texts, pa.string()), fold_case=True):
-            for i in range(len(words)):
-                self.words[row + i] = words.hashes[words.first[i] : words.first[i + 1]]
-        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, words in word_batches(pa.array(texts, pa.string()), fold_case=True):
+            parts.append(words.hashes)
+            sizes.append(np.diff(words.first))
+        self.all_words, self.sizes = np.concatenate(parts), np.concatenate(sizes)
         self.edits = (self.sizes * EDITS).astype(np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
-        self.all_words = np.concatenate([*self.words, np.zeros(0, np.uint64)])
-        pieces: dict[int, list[tuple[int, int, int]]] = {}
-        for i in np.flatnonzero(self.sizes > 0):
-            length = int(self.sizes[i] // (self.edits[i] + 1))
-            looked_up = min(length, PIECE)
-            for start in range(0, length * int(self.edits[i] + 1), length):
-                pieces.setdefault(looked_up, []).append((int(run_hash(self.words[i][start : start + looked_up])), int(i), start))
-        self.pieces = {length: np.array(sorted(rows), np.dtype([("hash", np.uint64), ("item", np.int64), ("start", np.int64)])) for length, rows in pieces.items()}
+
+    @cached_property
+    def whole(self) -> dict[int, Lookup]:
+        """Items that may have no edits, by size."""
+        exact = {}
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.edits == 0)]):
+            items = np.flatnonzero(self.sizes == size)
+            hashes = [run_hash(self.all_words[self.first[i] : self.first[i] + size]) for i in items]
+            exact[int(size)] = Lookup(np.array(hashes, np.uint64), items, np.zeros_like(items))
+        return exact
+
+    @cached_property
+    def walks(self) -> list[Lookup]:
+        """Items that may have edits, by walk."""
+        lookups, bounds = [], np.append(self.first, len(self.all_words))
+        for walk in range(len(WALKS)):
+            keys, start = walk_keys(self.all_words, bounds, walk)
+            item = np.searchsorted(bounds, start, "right") - 1
+            keep = self.edits[item] > 0
+            lookups.append(Lookup(keys[keep], item[keep], (start - self.first[item])[keep]))
+        return lookups
+
+
+class Lookup:
+    """Finds the items, and the words in them, that belong to hashes."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray, words: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.words = hashes[order], items[order], words[order]
+        # Most hashes of a text are unknown; their upper bits tell that without a search.
+        self.known = np.zeros(1 << 20, bool)
+        self.known[hashes >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, its word and the value of `at`, for each entry with one of the hashes."""
+        maybe = np.flatnonzero(self.known[hashes >> np.uint64(44)])
+        hashes, at = hashes[maybe], at[maybe]
+        low = np.searchsorted(self.hashes, hashes)
+        count = np.searchsorted(self.hashes, hashes, "right") - low
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return self.items[entry], self.words[entry], np.repeat(at, count)
 
 
 def search(texts: pa.Array, items: Items) -> np.ndarray:
@@ -87,16 +156,12 @@ def search(texts: pa.Array, items: Items) -> np.ndarray:
     for row, words in word_batches(texts, fold_case=True):
         places = [np.zeros(0, np.int64)]
         span = len(words.hashes) + longest
-        for length, pieces in items.pieces.items():
-            hashes, at = words.windows(length)
-            low = np.searchsorted(pieces["hash"], hashes)
-            count = np.searchsorted(pieces["hash"], hashes, "right") - low
-            hit = np.flatnonzero(count)
-            place = np.repeat(low[hit], count[hit]) + np.arange(count[hit].sum()) - np.repeat(np.cumsum(count[hit]) - count[hit], count[hit])
-            at = np.repeat(at[hit], count[hit])
+        found = [lookup.find(*words.windows(size)) for size, lookup in items.whole.items()]
+        found += [lookup.find(*walk_keys(words.hashes, words.first, walk)) for walk, lookup in enumerate(items.walks)]
+        for item, word, at in found:
             text = np.searchsorted(words.first, at, "right") - 1
-            # Pieces of one item that stand as in the item give one place.
-            places.append(np.unique((pieces["item"][place] * len(words) + text) * span + at - pieces["start"][place] + longest))
+            # Keys that stand in the text as in the item give one place.
+            places.append(np.unique((item * len(words) + text) * span + at - word + longest))
         rest, at = np.divmod(np.unique(np.concatenate(places)), span)
         item, text = np.divmod(rest, len(words))
         at -= longest

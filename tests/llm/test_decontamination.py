@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from sparkglm.llm.decontamination import EDITS, closest_stretches, contaminated
+from sparkglm.llm.decontamination import EDITS, WALKS, closest_stretches, contaminated, walk_keys
 
 UPPER = {ord(c): c.upper() for c in "abcde"}
 
@@ -37,6 +37,32 @@ def test_closest_stretches():
             assert not anchored or (got[0][3], got[0][1], got[0][2]) <= min(anchored)
 
 
+def test_walks_recall_edited_items():
+    """Items of every size share a key with copies that have all their edits, spread evenly or at random."""
+    rng = np.random.default_rng(6)
+    keys = lambda words, walk: walk_keys(np.array(words, np.uint64), np.array([0, len(words)]), walk)[0]
+    for size in (7, 8, 10, 13, 14, 20, 34, 60, 200):
+        found = 0
+        for trial in range(60):
+            item = rng.integers(0, 2**62, size).tolist()
+            copy, edits = [[w] for w in item], int(size * EDITS)
+            for at in np.arange(1, edits + 1) * size // (edits + 1) if trial % 2 else rng.choice(size, edits, replace=False):
+                new = int(rng.integers(2**62))
+                copy[at] = [[new], [], [item[at], new]][0 if trial % 2 else rng.integers(3)]
+            found += any(np.isin(keys(item, walk), keys(sum(copy, []), walk)).any() for walk in range(len(WALKS)))
+        assert found >= 0.97 * 60, size
+
+
+def test_walks_stay_in_their_text():
+    """Keys of a text do not depend on the texts around it."""
+    words = np.random.default_rng(7).integers(0, 2**62, 40).astype(np.uint64)
+    for walk in range(len(WALKS)):
+        keys, start = walk_keys(words, np.array([0, 10, 10, 25, 40]), walk)
+        alone, at = walk_keys(words[10:25], np.array([0, 15]), walk)
+        inside = (start >= 10) & (start < 25)
+        assert keys[inside].tolist() == alone.tolist() and (start[inside] - 10).tolist() == at.tolist() and len(alone)
+
+
 def test_planted_items_are_found(spark):
     """Items of 3 to 60 made-up words are planted whole or with replaced, dropped and added words."""
     rng = random.Random(4)
