@@ -1,4 +1,4 @@
-"""Multinomial (baseline-category) and proportional-odds logit models.
+"""Multinomial (baseline-category) logit and cumulative-link models of ordered classes.
 
 Both are fitted by Newton-Raphson on the exact log-likelihood.  One Newton
 step is one Spark aggregation: each row contributes its score vector and its
@@ -10,6 +10,7 @@ them map-side, so only q and q(q+1)/2 numbers per step reach the driver
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dist
+from ..functions.special import inv_logit, norm_cdf, norm_pdf
 
 
 @dataclass
@@ -30,6 +32,8 @@ class NewtonFit:
     total_weight: float
     converged: bool
     iterations: int
+    #: Whether the parameters, and not only the log-likelihood, have stopped moving at a single maximum.
+    unique_maximum: bool = False
 
     @property
     def std_errors(self) -> np.ndarray:
@@ -103,7 +107,11 @@ def newton_maximise(frame: DataFrame, q: int, contributions, start: np.ndarray,
             break
         step = cov @ g
         beta = beta + step
-    return NewtonFit([], prev["beta"], cov, prev["ll"], int(prev["r"]["n"]), float(prev["r"]["w"] or 0.0), converged, it)
+    # Where the maximum lies at infinity, steps stay long; where it is a ridge, the scaled information is singular.
+    scale = np.sqrt(np.diag(info))
+    unique = converged and bool((scale > 0).all() and np.linalg.cond(info / np.outer(scale, scale)) < 1e12)
+    unique = unique and bool(np.max(np.abs(cov @ g) / (1 + np.abs(beta))) < 1e-3)
+    return NewtonFit([], prev["beta"], cov, prev["ll"], int(prev["r"]["n"]), float(prev["r"]["w"] or 0.0), converged, it, unique)
 
 
 def fit_multinomial(
@@ -176,11 +184,31 @@ def _logistic_pdf(u: Column) -> Column:
     return e / ((F.lit(1.0) + e) * (F.lit(1.0) + e))
 
 
-def _logistic_cdf(u: Column) -> Column:
-    return F.when(u >= 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-u))).otherwise(F.exp(u) / (F.lit(1.0) + F.exp(u)))
+def _doubling(u: Column) -> Column:
+    """exp(u), kept finite where the complementary log-log distribution has long reached 1."""
+    return F.exp(F.least(u, F.lit(30.0)))
 
 
-def fit_proportional_odds(
+@dataclass(frozen=True)
+class CumulativeLink:
+    """A latent distribution: its function, density, the density's slope from (u, function, density), and its quantile."""
+
+    cdf: Callable[[Column], Column]
+    pdf: Callable[[Column], Column]
+    slope: Callable[[Column, Column, Column], Column]
+    quantile: Callable[[float], float]
+
+
+CUMULATIVE_LINKS = {
+    "logit": CumulativeLink(inv_logit, _logistic_pdf, lambda u, cdf, pdf: pdf * (1 - 2 * cdf), lambda p: math.log(p / (1 - p))),
+    "probit": CumulativeLink(norm_cdf, norm_pdf, lambda u, cdf, pdf: -u * pdf, dist.norm_ppf),
+    "cloglog": CumulativeLink(
+        lambda u: -F.expm1(-_doubling(u)), lambda u: F.exp(u - _doubling(u)),
+        lambda u, cdf, pdf: pdf * (1 - _doubling(u)), lambda p: math.log(-math.log1p(-p))),
+}
+
+
+def fit_ordinal(
     df: DataFrame,
     category: Column,
     n_categories: int,
@@ -188,13 +216,17 @@ def fit_proportional_odds(
     max_iter: int = 50,
     tol: float = 1e-10,
     weight: Column | None = None,
+    link: str = "logit",
 ) -> NewtonFit:
-    """Cumulative logit: logit P(Y <= j) = theta_j - x . b, j = 1..J-1.
+    """Cumulative-link model: link(P(Y <= j)) = theta_j - x . b, j = 1..J-1.
+
+    `link` is one of `CUMULATIVE_LINKS`; the logit gives proportional odds.
 
     `category` is the 1-based ordered category of each row.  Parameters are
     the J-1 cut points followed by the slopes (no intercept in `terms`).
     `weight` is the number of equal observations that a row stands for.
     """
+    latent = CUMULATIVE_LINKS[link]
     J = n_categories
     p = len(terms)
     q = (J - 1) + p
@@ -217,7 +249,7 @@ def fit_proportional_odds(
     for j in range(1, J):
         cum += counts.get(j, 0)
         share = min(max(cum / total, 1e-6), 1 - 1e-6)
-        start.append(math.log(share / (1 - share)))
+        start.append(latent.quantile(share))
     start = np.array(start + [0.0] * p)
 
     def contributions(rows, phi):
@@ -235,15 +267,15 @@ def fit_proportional_odds(
         rows = rows.withColumns({"_a": th_c - eta, "_b": th_cm1 - eta})
         a, b = F.col("_a"), F.col("_b")
         rows = rows.withColumns({
-            "_Fa": F.when(has_a, _logistic_cdf(a)).otherwise(F.lit(1.0)),
-            "_Fb": F.when(has_b, _logistic_cdf(b)).otherwise(F.lit(0.0)),
-            "_ga": F.when(has_a, _logistic_pdf(a)).otherwise(F.lit(0.0)),
-            "_gb": F.when(has_b, _logistic_pdf(b)).otherwise(F.lit(0.0)),
+            "_Fa": F.when(has_a, latent.cdf(a)).otherwise(F.lit(1.0)),
+            "_Fb": F.when(has_b, latent.cdf(b)).otherwise(F.lit(0.0)),
+            "_ga": F.when(has_a, latent.pdf(a)).otherwise(F.lit(0.0)),
+            "_gb": F.when(has_b, latent.pdf(b)).otherwise(F.lit(0.0)),
         })
         Fa, Fb, ga, gb = (F.col(n) for n in ("_Fa", "_Fb", "_ga", "_gb"))
         rows = rows.withColumns({
-            "_ha": ga * (F.lit(1.0) - F.lit(2.0) * Fa),
-            "_hb": gb * (F.lit(1.0) - F.lit(2.0) * Fb),
+            "_ha": F.when(has_a, latent.slope(a, Fa, ga)).otherwise(F.lit(0.0)),
+            "_hb": F.when(has_b, latent.slope(b, Fb, gb)).otherwise(F.lit(0.0)),
             "_L": F.greatest(Fa - Fb, F.lit(1e-300)),
         })
         ha, hb, L = F.col("_ha"), F.col("_hb"), F.col("_L")

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dist
 from ..functions.special import inv_logit
 from ..operators.glm import INTERCEPT, fit_glm
-from ..operators.multinomial import fit_multinomial, fit_proportional_odds
+from ..operators.multinomial import CUMULATIVE_LINKS, fit_multinomial, fit_ordinal
 from ..sources import ingest
 from ..sources.sinks import write_small
 from .common import Z975, frame
 
 PARTY3 = ["left", "independent", "right"]
 PREDICTORS = ["income_k", "education_rank", "age"]
+CUTS = ["left|independent", "independent|right"]
 STEPS_DDL = "step int, removed_term string, aic double, n_coefficients int"
 
 
@@ -118,21 +119,52 @@ def party_ordinal_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proportional-odds model of left < independent < right."""
     rows = party_rows(spark, data_dir)
     cat = F.when(F.col("party3") == "left", 1).when(F.col("party3") == "independent", 2).when(F.col("party3") == "right", 3)
-    fit = fit_proportional_odds(rows, cat, 3, [(c, F.col(c)) for c in PREDICTORS])
-    names = ["left|independent", "independent|right"] + PREDICTORS
+    fit = fit_ordinal(rows, cat, 3, [(c, F.col(c)) for c in PREDICTORS])
+    names = CUTS + PREDICTORS
     se = fit.std_errors
     out = [(n, float(fit.beta[i]), float(se[i])) for i, n in enumerate(names)]
     return frame(spark, out, "term string, estimate double, std_error double")
 
 
-def _ordinal_selection(spark: SparkSession, data_dir: str):
-    """Rounds of the selection, and the predictors and fit that it ends with.
+def _counted_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """Interviews equal in party and predictors as one row with their number `n`, and the party's place in order."""
+    answers = party_rows(spark, data_dir).groupBy("party3", *PREDICTORS).agg(F.count("*").alias("n"))
+    return answers, F.array_position(F.array(*[F.lit(lv) for lv in PARTY3]), F.col("party3"))
+
+
+def party_ordinal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordinal party model on three latent scales, and which of them fits best by AIC.
 
-    Interviews equal in party and predictors are counted once for all fits.
+    Each link has its two cut points and three slopes.  Estimates, errors and AIC
+    are NULL where the likelihood has no unique finite maximum, as without
+    answers for one of the three parties.
     """
-    answers = party_rows(spark, data_dir).groupBy("party3", *PREDICTORS).agg(F.count("*").alias("n")).persist()
-    category = F.array_position(F.array(*[F.lit(lv) for lv in PARTY3]), F.col("party3"))
-    fit_on = lambda kept: fit_proportional_odds(answers, category, 3, [(c, F.col(c)) for c in kept], weight=F.col("n"))
+    answers, category = _counted_answers(spark, data_dir)
+    answers.persist()
+    try:
+        fits = {}
+        if answers.select("party3").distinct().count() == len(PARTY3):
+            for link in CUMULATIVE_LINKS:
+                fit = fit_ordinal(answers, category, 3, [(c, F.col(c)) for c in PREDICTORS], weight=F.col("n"), link=link)
+                if fit.unique_maximum:
+                    fits[link] = fit
+    finally:
+        answers.unpersist()
+    best = min(fits, key=lambda link: fits[link].aic, default=None)
+    rows = []
+    for link in CUMULATIVE_LINKS:
+        for i, term in enumerate(CUTS + PREDICTORS):
+            fit = fits.get(link)
+            numbers = (float(fit.beta[i]), float(fit.std_errors[i]), float(fit.aic)) if fit else (None, None, None)
+            rows.append((link, term, *numbers, link == best))
+    return frame(spark, rows, "link string, term string, estimate double, std_error double, aic double, best boolean")
+
+
+def _ordinal_selection(spark: SparkSession, data_dir: str):
+    """Rounds of the selection, and the predictors and fit that it ends with."""
+    answers, category = _counted_answers(spark, data_dir)
+    answers.persist()
+    fit_on = lambda kept: fit_ordinal(answers, category, 3, [(c, F.col(c)) for c in kept], weight=F.col("n"))
     try:
         kept = ["age", "education_rank", "income_k"]
         fit = fit_on(kept)
@@ -157,7 +189,7 @@ def party_ordinal_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_party_ordinal_selection(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the rounds, and the cut points and slopes of the final model."""
     steps, kept, fit = _ordinal_selection(spark, data_dir)
-    names = ["left|independent", "independent|right", *kept]
+    names = [*CUTS, *kept]
     write_small(frame(spark, steps, STEPS_DDL), f"{out_dir}/party_ordinal_selection/steps")
     write_small(frame(spark, list(zip(names, fit.beta, fit.std_errors)), "term string, estimate double, std_error double"), f"{out_dir}/party_ordinal_selection/coefficients")
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkglm.plans import assay, cohort_models, counts, survey_models
 from sparkglm.sources import ingest
@@ -100,3 +101,20 @@ def test_party_class_probabilities_mean_equals_shares(spark, small_dir):
     for lv in ["left", "independent", "right"]:
         assert fitted[f"p_{lv}"].mean() == pytest.approx((rows["party3"] == lv).mean(), abs=1e-6)
     np.testing.assert_allclose(probs[["p_left", "p_independent", "p_right"]].sum(axis=1), 1.0, rtol=1e-12)
+
+
+def test_party_ordinal_links(spark, small_dir, tmp_path):
+    """The logit rows equal the proportional-odds study; swapped parties turn the slopes of symmetric links around."""
+    got = {(r.link, r.term): r for r in survey_models.party_ordinal_links(spark, small_dir).collect()}
+    assert len(got) == 15 and {r.link for r in got.values() if r.best} == {min(got.values(), key=lambda r: r.aic).link}
+    for r in survey_models.party_ordinal_study(spark, small_dir).collect():
+        assert got["logit", r.term].estimate == pytest.approx(r.estimate, rel=1e-5, abs=1e-7)
+        assert got["logit", r.term].std_error == pytest.approx(r.std_error, rel=1e-5)
+    survey = spark.read.parquet(f"{small_dir}/survey_responses.parquet")
+    swapped = F.when(F.lower("party").contains("left"), F.regexp_replace(F.lower("party"), "left", "right")).otherwise(F.regexp_replace(F.lower("party"), "right", "left"))
+    survey.withColumn("party", swapped).write.parquet(f"{tmp_path}/swapped/survey_responses.parquet")
+    for r in survey_models.party_ordinal_links(spark, f"{tmp_path}/swapped").collect():
+        if r.link != "cloglog" and "|" not in r.term:
+            assert r.estimate == pytest.approx(-got[r.link, r.term].estimate, rel=1e-4, abs=1e-7)
+    survey.limit(0).write.parquet(f"{tmp_path}/none/survey_responses.parquet")
+    assert {(r.estimate, r.aic, r.best) for r in survey_models.party_ordinal_links(spark, f"{tmp_path}/none").collect()} == {(None, None, False)}

@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkglm.operators.beta import fit_beta_regression
 from sparkglm.operators.glm import INTERCEPT
-from sparkglm.operators.multinomial import fit_multinomial, fit_proportional_odds
+from sparkglm.operators.multinomial import fit_multinomial, fit_ordinal
 
 
 def _classes(spark, n=600, seed=1):
@@ -45,7 +46,7 @@ def test_intercept_only_multinomial_equals_shares(spark):
 
 def test_proportional_odds_without_slopes_uses_cumulative_shares(spark):
     df, x, c = _classes(spark)
-    fit = fit_proportional_odds(df, F.col("c") + 1, 3, [("x", F.col("x"))])
+    fit = fit_ordinal(df, F.col("c") + 1, 3, [("x", F.col("x"))])
     assert fit.converged
     cum = np.cumsum(np.bincount(c, minlength=3))[:2] / len(c)
     # With a centred predictor the cut points sit near the marginal logits.
@@ -53,6 +54,36 @@ def test_proportional_odds_without_slopes_uses_cumulative_shares(spark):
     assert fit.beta[0] < fit.beta[1]
 
 
+NORMAL = np.vectorize(lambda u: 0.5 * math.erfc(-u / math.sqrt(2)))
+LATENT = {"logit": lambda u: 1 / (1 + np.exp(-u)), "probit": NORMAL, "cloglog": lambda u: -np.expm1(-np.exp(u))}
+
+
+@pytest.mark.parametrize("link", LATENT)
+def test_ordinal_links_reach_the_maximum(spark, link):
+    """At the estimates, the log-likelihood computed by numpy has no slope, and its curvature gives the errors."""
+    df, x, c = _classes(spark, 400)
+    fit = fit_ordinal(df, F.col("c") + 1, 3, [("x", F.col("x"))], link=link)
+
+    def loglik(par):
+        upper = np.column_stack([LATENT[link](par[j] - par[2] * x) for j in (0, 1)] + [np.ones(len(x))])
+        return np.log(np.diff(upper, axis=1, prepend=0)[np.arange(len(x)), c]).sum()
+
+    h, unit = 1e-3, np.eye(3)
+    slope = [(loglik(fit.beta + h * e) - loglik(fit.beta - h * e)) / (2 * h) for e in unit]
+    curve = [[(loglik(fit.beta + h * (a + b)) - loglik(fit.beta + h * (a - b)) - loglik(fit.beta - h * (a - b)) + loglik(fit.beta - h * (a + b))) / (4 * h * h) for a in unit] for b in unit]
+    assert fit.unique_maximum and abs(fit.loglik - loglik(fit.beta)) < 1e-6
+    np.testing.assert_allclose(slope, 0, atol=2e-3)
+    np.testing.assert_allclose(fit.std_errors, np.sqrt(np.diag(np.linalg.inv(-np.array(curve)))), rtol=1e-3)
+
+
+def test_ordinal_fits_without_a_maximum_are_marked(spark):
+    """Classes that a predictor separates, and a predictor that is constant."""
+    apart = spark.createDataFrame([(float(i), i // 10 + 1, 1.0) for i in range(30)], "x double, c int, one double")
+    for link in LATENT:
+        assert not fit_ordinal(apart, F.col("c"), 3, [("x", F.col("x"))], link=link).unique_maximum
+    assert not fit_ordinal(apart, F.col("c"), 3, [("one", F.col("one"))]).unique_maximum
+
+
 def test_beta_regression_recovers_parameters(spark):
     rng = np.random.default_rng(11)
     n = 3000
