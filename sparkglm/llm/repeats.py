@@ -13,7 +13,9 @@ Edges are too many to move one by one, so paths are compacted early:
    earliest occurrence of each path; the others repeat it whole.
 3. Different paths with one seed may still share windows at their ends.  Only
    there, for the earliest occurrences, single edges are compared.
-4. Pieces that follow each other both in the copy and in the source are joined
+4. A passage and its source must agree in two independent 64-bit hashes of their
+   words, so that chance removes nothing even where 64 bits alone would collide.
+5. Pieces that follow each other both in the copy and in the source are joined
    into one span with source coordinates.
 """
 
@@ -32,6 +34,8 @@ from sparkglm.operators.ranks import rank_rows
 #: Words of the shortest passage that counts as repeated.
 WINDOW = 20
 SEED = 5
+#: Parts that a seed with more than one in `PARTS * 16` of all rows is dealt to.
+PARTS = 64
 
 
 def _chosen_seeds(words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -96,6 +100,7 @@ def _path_rows(window: int):
                 start, text, chosen = at[opens], text[opens], chosen[opens]
                 yield pa.record_batch({
                     "path": words.runs(start, start + n + window - 1).view(np.int64),
+                    "check": words.runs(start, start + n + window - 1, second=True).view(np.int64),
                     "seed": seeds[chosen].view(np.int64),
                     "doc_id": ids[row + text],
                     "word": (start - words.first[text]).astype(np.int32),
@@ -116,6 +121,7 @@ def _edge_rows(window: int):
                 at, text, _, _ = _repeated(words, window, batch.column(2).slice(row, len(words)))
                 yield pa.record_batch({
                     "edge": words.runs(at, at + window).view(np.int64),
+                    "check": words.runs(at, at + window, second=True).view(np.int64),
                     "doc_id": ids[row + text],
                     "word": (at - words.first[text]).astype(np.int32),
                 })
@@ -142,24 +148,38 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return _spans(docs, docs.select("doc_id", "text").mapInArrow(pack_texts, "doc_id long, packed binary"), window)
 
 
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The rows of seeds that occur more than once.
+
+    Frequent seeds are dealt to `PARTS` tasks each.  There are fewer than
+    `PARTS * 16` of them, whatever the size of the corpus, so each task can hold their list.
+    """
+    counts = seeds.groupBy("seed").count().where("count > 1")
+    total = counts.agg(F.sum("count").alias("total"))
+    frequent = counts.crossJoin(F.broadcast(total)).where(F.col("count") * PARTS * 16 > F.col("total")).select("seed", F.lit(PARTS).alias("parts"))
+    listed = counts.select("seed").join(F.broadcast(frequent), "seed", "left")
+    listed = listed.select("seed", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    dealt = seeds.join(F.broadcast(frequent), "seed", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "word"), F.col("parts")), F.lit(0)).cast("int"))
+    return dealt.join(listed, ["seed", "part"]).select("seed", "doc_id", "word")
+
+
 def _spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
     """All steps stay in one plan, so that the packed texts are shuffled once and read by every step."""
     seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int")
-    shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    places = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
+    places = _shared_seeds(seeds).groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     places = places.join(later_copies(docs), "doc_id", "left_anti")
-    paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, seed long, doc_id long, word int, seed_word int, n int")
+    paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, check long, seed long, doc_id long, word int, seed_word int, n int")
 
-    earliest = paths.groupBy("path", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source"))
+    earliest = paths.groupBy("path", "check", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source"))
     shift = (F.col("word") - F.col("source.word")).alias("shift")
     later = "source.doc_id <> doc_id or source.word <> word"
-    whole = paths.join(earliest.select("path", "source"), "path").where(later).select("doc_id", "word", "n", F.col("source.doc_id").alias("source_id"), shift)
+    whole = paths.join(earliest.select("path", "check", "source"), ["path", "check"]).where(later).select("doc_id", "word", "n", F.col("source.doc_id").alias("source_id"), shift)
 
     forked = earliest.groupBy("seed").count().where("count > 1").select("seed")
     ends = earliest.join(forked, "seed").groupBy("source.doc_id").agg(F.collect_list("source.seed_word").alias("words"))
-    edges = packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, doc_id long, word int")
-    sources = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("count")).where("count > 1")
-    single = edges.join(sources, "edge").where(later).select("doc_id", "word", F.lit(1).alias("n"), F.col("source.doc_id").alias("source_id"), shift)
+    edges = packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, check long, doc_id long, word int")
+    sources = edges.groupBy("edge", "check").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("count")).where("count > 1")
+    single = edges.join(sources, ["edge", "check"]).where(later).select("doc_id", "word", F.lit(1).alias("n"), F.col("source.doc_id").alias("source_id"), shift)
 
     order = Window.partitionBy("doc_id").orderBy("word", "n")
     follows = (F.lag(F.col("word") + F.col("n")).over(order) == F.col("word")) & (F.lag("source_id").over(order) == F.col("source_id")) & (F.lag("shift").over(order) == F.col("shift"))

@@ -105,7 +105,7 @@ class WordBatch:
         self.ends = np.concatenate(ends or [none])
         self.hashes = np.concatenate(hashes or [none.astype(np.uint64)])
         self.first = np.searchsorted(self.starts, offsets)
-        self._total: np.ndarray | None = None
+        self._totals: dict[bool, np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -123,13 +123,15 @@ class WordBatch:
         at = np.flatnonzero(left >= size)
         return self.runs(at, at + size), at
 
-    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the word sequences from each start to each end."""
+    def runs(self, starts: np.ndarray, ends: np.ndarray, second: bool = False) -> np.ndarray:
+        """Hashes of the word sequences from each start to each end, or a second, independent hash of each."""
         up, down = _power_tables(len(self.hashes) + 1)
-        if self._total is None:
-            self._total = np.zeros(len(self.hashes) + 1, np.uint64)
-            np.cumsum(self.hashes * up[: len(self.hashes)], out=self._total[1:])
-        return mix((self._total[ends] - self._total[starts]) * down[starts])
+        if second not in self._totals:
+            words = mix(~self.hashes) if second else self.hashes
+            self._totals[second] = np.zeros(len(words) + 1, np.uint64)
+            np.cumsum(words * up[: len(words)], out=self._totals[second][1:])
+        total = self._totals[second]
+        return mix((total[ends] - total[starts]) * down[starts])
 
 
 def text_batches(texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
