@@ -165,7 +165,8 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
 
 def _spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
     """All steps stay in one plan, so that the packed texts are shuffled once and read by every step."""
-    seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int")
+    # The filter that joins would put on some uses of the seeds; put on all, they share one shuffle of the counts.
+    seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int").where("seed is not null")
     places = _shared_seeds(seeds).groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     places = places.join(later_copies(docs), "doc_id", "left_anti")
     paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, check long, seed long, doc_id long, word int, seed_word int, n int")
