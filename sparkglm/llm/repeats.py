@@ -13,8 +13,8 @@ Edges are too many to move one by one, so paths are compacted early:
    earliest occurrence of each path; the others repeat it whole.
 3. Different paths with one seed may still share windows at their ends.  Only
    there, for the earliest occurrences, single edges are compared.
-4. A passage and its source must agree in two independent 64-bit hashes of their
-   words, so that chance removes nothing even where 64 bits alone would collide.
+4. A passage and its source must agree in two independent hashes of their words,
+   96 bits together, so that chance removes nothing even where 64 bits would collide.
 5. Pieces that follow each other both in the copy and in the source are joined
    into one span with source coordinates.
 """
@@ -100,7 +100,7 @@ def _path_rows(window: int):
                 start, text, chosen = at[opens], text[opens], chosen[opens]
                 yield pa.record_batch({
                     "path": words.runs(start, start + n + window - 1).view(np.int64),
-                    "check": words.runs(start, start + n + window - 1, second=True).view(np.int64),
+                    "check": words.runs(start, start + n + window - 1, second=True).astype(np.uint32).view(np.int32),
                     "seed": seeds[chosen].view(np.int64),
                     "doc_id": ids[row + text],
                     "word": (start - words.first[text]).astype(np.int32),
@@ -121,7 +121,7 @@ def _edge_rows(window: int):
                 at, text, _, _ = _repeated(words, window, batch.column(2).slice(row, len(words)))
                 yield pa.record_batch({
                     "edge": words.runs(at, at + window).view(np.int64),
-                    "check": words.runs(at, at + window, second=True).view(np.int64),
+                    "check": words.runs(at, at + window, second=True).astype(np.uint32).view(np.int32),
                     "doc_id": ids[row + text],
                     "word": (at - words.first[text]).astype(np.int32),
                 })
@@ -169,16 +169,17 @@ def _spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
     seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(window), "seed long, doc_id long, word int").where("seed is not null")
     places = _shared_seeds(seeds).groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     places = places.join(later_copies(docs), "doc_id", "left_anti")
-    paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, check long, seed long, doc_id long, word int, seed_word int, n int")
+    paths = packed.join(places, "doc_id").select("doc_id", "packed", "words").mapInArrow(_path_rows(window), "path long, check int, seed long, doc_id long, word int, seed_word int, n int")
 
-    earliest = paths.groupBy("path", "check", "seed").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source"))
+    # Equal paths have equal seeds, so grouping without them lets the next join use the same shuffle.
+    earliest = paths.groupBy("path", "check").agg(F.min(F.struct("doc_id", "word", "seed_word")).alias("source"), F.min("seed").alias("seed"))
     shift = (F.col("word") - F.col("source.word")).alias("shift")
     later = "source.doc_id <> doc_id or source.word <> word"
     whole = paths.join(earliest.select("path", "check", "source"), ["path", "check"]).where(later).select("doc_id", "word", "n", F.col("source.doc_id").alias("source_id"), shift)
 
     forked = earliest.groupBy("seed").count().where("count > 1").select("seed")
     ends = earliest.join(forked, "seed").groupBy("source.doc_id").agg(F.collect_list("source.seed_word").alias("words"))
-    edges = packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, check long, doc_id long, word int")
+    edges = packed.join(ends, "doc_id").select("doc_id", "packed", "words").mapInArrow(_edge_rows(window), "edge long, check int, doc_id long, word int")
     sources = edges.groupBy("edge", "check").agg(F.min(F.struct("doc_id", "word")).alias("source"), F.count("*").alias("count")).where("count > 1")
     single = edges.join(sources, ["edge", "check"]).where(later).select("doc_id", "word", F.lit(1).alias("n"), F.col("source.doc_id").alias("source_id"), shift)
 
