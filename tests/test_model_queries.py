@@ -118,3 +118,27 @@ def test_party_ordinal_links(spark, small_dir, tmp_path):
             assert r.estimate == pytest.approx(-got[r.link, r.term].estimate, rel=1e-4, abs=1e-7)
     survey.limit(0).write.parquet(f"{tmp_path}/none/survey_responses.parquet")
     assert {(r.estimate, r.aic, r.best) for r in survey_models.party_ordinal_links(spark, f"{tmp_path}/none").collect()} == {(None, None, False)}
+
+
+def test_admissions_repeated_years(spark, small_dir, tmp_path):
+    """Errors from scores summed per subject by numpy; they stay the same if every year comes twice."""
+    got = {r.term: r for r in counts.admissions_repeated_years(spark, small_dir).collect()}
+    rows = counts.admission_rows(spark, small_dir)
+    terms = counts.admission_terms(rows)
+    years = rows.select("subject_id", "n_admissions", "person_years", *[c.cast("double").alias(f"x{j}") for j, (_, c) in enumerate(terms)]).toPandas().dropna()
+    X, y = years[[f"x{j}" for j in range(len(terms))]].to_numpy(float), years.n_admissions.to_numpy(float)
+    mu = years.person_years.to_numpy(float) * np.exp(X @ np.array([got[t].estimate for t, _ in terms]))
+    residual = X * (y - mu)[:, None]
+    assert np.abs(residual.sum(axis=0)).max() < 1e-3 * len(y)
+    inverse = np.linalg.inv(X.T @ (X * mu[:, None]))
+    scores = np.array([residual[years.subject_id.to_numpy() == s].sum(axis=0) for s in years.subject_id.unique()])
+    errors = np.sqrt(np.diag(inverse @ scores.T @ scores @ inverse))
+    for (term, _), error, plain in zip(terms, errors, np.sqrt(np.diag(inverse))):
+        r = got[term]
+        assert r.std_error == pytest.approx(error, rel=1e-4) and r.poisson_std_error == pytest.approx(plain, rel=1e-4)
+        assert r.variance_ratio == pytest.approx((error / plain) ** 2, rel=1e-3) and r.conf_low < r.rate_ratio < r.conf_high
+        assert (r.nobs, r.n_subjects) == (len(y), len(scores))
+    years = spark.read.parquet(f"{small_dir}/followups.parquet")
+    years.union(years.withColumn("followup_id", -F.col("followup_id") - 1)).write.parquet(f"{tmp_path}/followups.parquet")
+    for r in counts.admissions_repeated_years(spark, str(tmp_path)).collect():
+        assert r.std_error == pytest.approx(got[r.term].std_error, rel=1e-4) and r.nobs == 2 * got[r.term].nobs
