@@ -1,9 +1,10 @@
 """Fit several candidate models in the same Spark jobs.
 
 Candidate models over one fixed row set differ only in which design columns
-they use.  The prepared rows are crossed with a tiny table of candidate ids
-and fitted with `by=candidate`, each candidate masking the columns it lacks,
-so k candidates cost one scan per IRLS step instead of k.
+they use.  Each candidate masks the columns it lacks, and k candidates cost one
+scan per IRLS step instead of k.  With a canonical link they share the rows;
+otherwise, and for models by group, the prepared rows are crossed with a tiny
+table of candidate ids and fitted with `by=candidate`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .glm import INTERCEPT, Family, GlmFit, GroupFit, fit_glm, model_frame
+from .glm import CANONICAL, INTERCEPT, Family, GlmFit, GroupFit, MatrixBlocks, fit_glm, fit_masks, model_frame
 
 CAND = "_cand"
 
@@ -42,6 +43,10 @@ def fit_candidates(
     all_terms = list(terms) + list(complete_on or [])
     mf = model_frame(df, response, all_terms, weight, offset, by)
     p = len(terms)
+    fam = family if isinstance(family, Family) else Family(family)
+    if not by and (fam.base, link) in CANONICAL:
+        with MatrixBlocks(mf, p, fam) as blocks:
+            return _fit_shared(blocks, terms, masks, fam, link)
     spark = df.sparkSession
     cands = spark.range(len(masks)).select(F.col("id").cast("int").alias(CAND))
     # At most a few dozen candidate ids: broadcast, rows are copied per candidate.
@@ -70,6 +75,12 @@ def fit_candidates(
     return fit, out
 
 
+def _fit_shared(blocks: MatrixBlocks, terms, masks, family: Family, link: str, near: np.ndarray | None = None) -> tuple[GlmFit, list]:
+    fit = fit_masks(blocks, [t for t, _ in terms], masks, family, link, CAND, near)
+    by_id = {g.key[0]: g for g in fit.groups}
+    return fit, [by_id.get(i) for i in range(len(masks))]
+
+
 class _MaskLookup(dict):
     """Mask by candidate id, the last element of every group key."""
 
@@ -118,20 +129,29 @@ def backward_aic(
 
     Returns (steps, final kept term names, final GroupFit).  Each round fits
     every single-term removal together; ties go to the term listed first.
+    With a canonical link the rows are packed once for all rounds.
     """
     if terms[0][0] != INTERCEPT:
         raise ValueError("the first term must be the intercept")
     p = len(terms)
     aic_fn = aic_fn or (lambda g: g.deviance + 2.0 * g.rank)
+    fam = family if isinstance(family, Family) else Family(family)
+    if (fam.base, link) in CANONICAL:
+        with MatrixBlocks(model_frame(df, response, terms), p, fam) as blocks:
+            return _eliminate(p, groups, aic_fn, lambda masks, near: _fit_shared(blocks, terms, masks, fam, link, near)[1])
+    return _eliminate(p, groups, aic_fn, lambda masks, _: fit_candidates(df, response, terms, masks, fam, link)[1])
+
+
+def _eliminate(p: int, groups: list[TermGroup], aic_fn, fit_all):
     kept = [g.name for g in groups]
-    _, (full,) = fit_candidates(df, response, terms, [term_mask(p, groups, kept)], family, link)
+    (full,) = fit_all([term_mask(p, groups, kept)], None)
     current = aic_fn(full)
     steps = [dict(step=0, removed_term=None, aic=current, n_coefficients=full.rank)]
     best_fit = full
     step = 0
     while kept:
         trials = [[t for t in kept if t != drop] for drop in kept]
-        _, fits = fit_candidates(df, response, terms, [term_mask(p, groups, k) for k in trials], family, link)
+        fits = fit_all([term_mask(p, groups, k) for k in trials], None)
         aics = [aic_fn(f) for f in fits]
         best = min(range(len(kept)), key=lambda i: (aics[i], i))
         if not aics[best] < current:

@@ -13,7 +13,7 @@ from ..functions.special import inv_logit
 from ..operators.glm import INTERCEPT, fit_glm
 from ..sources import ingest
 from ..sources.sinks import write_small, write_table
-from .cohort_models import chd_rows, chd_selection, chd_terms
+from .cohort_models import chd_model_rows, chd_rows, chd_selection, chd_terms
 from .common import Z975, frame
 from .features import factor_levels
 from .linear import linear_expr, quad_form
@@ -106,8 +106,9 @@ def run_chd_score_new_visits(spark: SparkSession, data_dir: str, out_dir: str) -
 
 def selected_model_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """chd and fitted risk of the rows that backward selection used, under its final model."""
-    _, terms, final = chd_selection(spark, data_dir)
-    return chd_rows(spark, data_dir).select("chd", inv_logit(linear_expr([c for _, c in terms], final.beta)).alias("risk"))
+    rows = chd_model_rows(spark, data_dir)
+    _, terms, final = chd_selection(rows)
+    return rows.select("chd", inv_logit(linear_expr([c for _, c in terms], final.beta)).alias("risk"))
 
 
 def chd_selected_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
