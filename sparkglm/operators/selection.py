@@ -129,7 +129,8 @@ def backward_aic(
 
     Returns (steps, final kept term names, final GroupFit).  Each round fits
     every single-term removal together; ties go to the term listed first.
-    With a canonical link the rows are packed once for all rounds.
+    With a canonical link the rows are packed once for all rounds, and removals
+    are fitted from the coefficients of the model before.
     """
     if terms[0][0] != INTERCEPT:
         raise ValueError("the first term must be the intercept")
@@ -151,7 +152,7 @@ def _eliminate(p: int, groups: list[TermGroup], aic_fn, fit_all):
     step = 0
     while kept:
         trials = [[t for t in kept if t != drop] for drop in kept]
-        fits = fit_all([term_mask(p, groups, k) for k in trials], None)
+        fits = fit_all([term_mask(p, groups, k) for k in trials], best_fit.beta)
         aics = [aic_fn(f) for f in fits]
         best = min(range(len(kept)), key=lambda i: (aics[i], i))
         if not aics[best] < current:

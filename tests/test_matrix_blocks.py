@@ -51,3 +51,12 @@ def test_evaluation_cleans_visits_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(cohort_models.ingest, "clean_screenings", lambda *a: cleaned.append(a) or clean(*a))
     assert set(model_use.selected_model_risks(spark, small_dir).columns) == {"chd", "risk"}
     assert len(cleaned) == 1
+
+
+def test_removals_start_near_the_model_before(rows, monkeypatch):
+    passes = []
+    sums = MatrixBlocks.irls_sums
+    monkeypatch.setattr(MatrixBlocks, "irls_sums", lambda self, betas, centre: passes.append(betas) or sums(self, betas, centre))
+    backward_aic(rows, "y", terms(), [TermGroup(t, [j]) for j, t in enumerate("abc", 1)])
+    # Only the full model starts without coefficients.
+    assert sum(betas is None for betas in passes) == 1
