@@ -60,3 +60,16 @@ def test_removals_start_near_the_model_before(rows, monkeypatch):
     backward_aic(rows, "y", terms(), [TermGroup(t, [j]) for j, t in enumerate("abc", 1)])
     # Only the full model starts without coefficients.
     assert sum(betas is None for betas in passes) == 1
+
+
+def test_model_update_reads_kept_rows(spark, small_dir, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def fit(rows, *_):
+        assert not any("screenings.parquet" in f for f in rows.inputFiles())
+        raise Reached
+
+    monkeypatch.setattr(cohort_models, "fit_candidates", fit)
+    with pytest.raises(Reached):
+        cohort_models.chd_model_update(spark, small_dir)
