@@ -15,12 +15,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from .grouped import durable, names, newton_by_group, sum_by_group, triangle
+from .grouped import durable, names, newton_by_group, triangle
 
 #: Nodes for the cluster's draw and for the batch's.
 OUTER, INNER = 15, 21
 #: Nodes are placed anew until no peak is further than this from their centre, in standard deviations.
 OFF_CENTRE = 1.5
+#: Batches evaluated at a time.
+PIECE = 1024
+OUTER_NODES, INNER_NODES = np.polynomial.hermite.hermgauss(OUTER), np.polynomial.hermite.hermgauss(INNER)
 SUMS = ["ll", "e", "ex", "s", "ee", "eex", "eexx", "es", "esx", "ss"]
 
 
@@ -31,6 +34,7 @@ def batch_loglik(y: np.ndarray, m: np.ndarray, eta: np.ndarray, sd: np.ndarray)
     eta twice, eta and sd, and sd twice.
     """
     logistic = lambda t: 1 / (1 + np.exp(-np.clip(t, -700, 700)))
+    mean = lambda values: np.einsum("ij,ij->i", part, values)
     share = (y + 0.5) / (m + 1)
     weight = m * share * (1 - share)
     v = sd * weight * (np.log(share / (1 - share)) - eta) / (1 + sd**2 * weight)
@@ -39,27 +43,39 @@ def batch_loglik(y: np.ndarray, m: np.ndarray, eta: np.ndarray, sd: np.ndarray)
         v = v + np.clip((sd * (y - m * p) - v) / (1 + sd**2 * m * p * (1 - p)), -2, 2)
     p = logistic(eta + sd * v)
     width = np.sqrt(2 / (1 + sd**2 * m * p * (1 - p)))
-    z, w = np.polynomial.hermite.hermgauss(INNER)
+    z, w = INNER_NODES
     v = v[:, None] + width[:, None] * z
     t = eta[:, None] + sd[:, None] * v
-    terms = y[:, None] * t - m[:, None] * np.logaddexp(0, t) - v**2 / 2 + z**2 + np.log(w)
+    small = np.exp(-np.abs(t))
+    terms = y[:, None] * t - m[:, None] * (np.maximum(t, 0) + np.log(1 + small)) - v**2 / 2 + (z**2 + np.log(w))
     top = terms.max(1)
     part = np.exp(terms - top[:, None])
     total = part.sum(1)
     part /= total[:, None]
-    p = logistic(t)
+    p = np.where(t > 0, 1, small) / (1 + small)
     first = y[:, None] - m[:, None] * p
     second = first**2 - m[:, None] * p * (1 - p)
-    mean = lambda values: (part * values).sum(1)
     e, s = mean(first), mean(first * v)
-    return np.log(total) + top + np.log(width) - np.log(2 * np.pi) / 2, e, s, mean(second) - e**2, mean(second * v) - e * s, mean(second * v**2) - s**2
-
-
-def _at_nodes(batch: pd.DataFrame) -> np.ndarray:
-    x, n = batch["x"].to_numpy(float), batch["n"].to_numpy(float)
-    eta = batch["p0"] + batch["p1"] * x + batch["p2"] * batch["u"]
-    ll, e, s, ee, es, ss = batch_loglik(batch["y"].to_numpy(float), batch["m"].to_numpy(float), eta.to_numpy(), batch["p3"].to_numpy())
-    return n[:, None] * np.stack([ll, e, e * x, s, ee, ee * x, ee * x**2, es, es * x, ss], 1)
+    turned = second * v
+    return np.log(total) + top + np.log(width) - np.log(2 * np.pi) / 2, e, s, mean(second) - e**2, mean(turned) - e * s, mean(turned * v) - s**2
+
+
+def _at_nodes(rows: pd.DataFrame, keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Sums of the clusters' batches among these rows at every node of u, one table for each node."""
+    clusters = rows.groupby(keys, sort=False).ngroup().to_numpy()
+    order = np.argsort(clusters, kind="stable")
+    starts = np.flatnonzero(np.diff(clusters[order], prepend=-1))
+    rows = rows.iloc[order]
+    heads = rows.iloc[starts][[*keys, "centre", "scale", "p2"]]
+    y, m, x, n, centre, scale, p0, p1, p2, p3 = (rows[c].to_numpy(float) for c in ["y", "m", "x", "n", "centre", "scale", "p0", "p1", "p2", "p3"])
+    for z, w in zip(*OUTER_NODES):
+        eta = p0 + p1 * x + p2 * (centre + 2**0.5 * scale * z)
+        # Pieces that fit into the processor's cache.
+        pieces = [batch_loglik(y[i:i + PIECE], m[i:i + PIECE], eta[i:i + PIECE], p3[i:i + PIECE]) for i in range(0, len(y), PIECE)]
+        ll, e, s, ee, es, ss = map(np.concatenate, zip(*pieces))
+        sums = np.add.reduceat(n[:, None] * np.stack([ll, e, e * x, s, ee, ee * x, ee * x**2, es, es * x, ss], 1), starts)
+        nodes = heads.assign(u=heads["centre"] + 2**0.5 * heads["scale"] * z, w=np.log(w) + z * z)
+        yield nodes.assign(**dict(zip(SUMS, sums.T)))
 
 
 def _integrate(nodes: list, centre: float, scale: float, cluster_sd: float) -> list[float]:
@@ -93,14 +109,23 @@ def fit_nested_intercepts(batches: DataFrame, by: list[str], cluster: str) -> Da
     which is false where there is no unique finite maximum.
     """
     keys = [*by, cluster]
-    batches = durable(batches.repartition(*keys).sortWithinPartitions(*keys))
+    # The table is small for the work that each row takes, so Spark is told how many tasks to deal it to.
+    tasks = 2 * batches.sparkSession.sparkContext.defaultParallelism
+    batches = durable(batches)
     p, s, h = names(4)
-    z, w = np.polynomial.hermite.hermgauss(OUTER)
-    grid = F.explode(F.array(*[F.struct(F.lit(float(a)).alias("z"), F.lit(float(np.log(b) + a * a)).alias("w")) for a, b in zip(z, w)]))
     place = {"clusters": durable(batches.select(*keys).distinct().select("*", F.lit(0.0).alias("centre"), F.lit(1.0).alias("scale")))}
     found = ["loglik", *s, *h, "centre", "scale", "off"]
     kinds = ", ".join([f"`{k}` {batches.schema[k].dataType.simpleString()}" for k in keys] + [f"{c} double" for c in found])
 
+    node = [*keys, "centre", "scale", "p2", "u", "w"]
+    node_kinds = ", ".join([f"`{k}` {batches.schema[k].dataType.simpleString()}" for k in keys] + [f"{c} double" for c in [*node[len(keys):], *SUMS]])
+
+    def at_nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                with np.errstate(all="ignore"):
+                    yield pd.concat(_at_nodes(frame, keys))
+
     def integrate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             with np.errstate(all="ignore"):
@@ -110,9 +135,8 @@ def fit_nested_intercepts(batches: DataFrame, by: list[str], cluster: str) -> Da
     def evaluate(points: DataFrame) -> DataFrame:
         while True:
             at = place["clusters"].join(points, by)
-            nodes = at.select(*at.columns, grid.alias("node")).withColumns({"u": F.col("centre") + 2**0.5 * F.col("scale") * F.col("node.z"), "w": F.col("node.w")}).drop("node")
             # Sums at all nodes of a cluster come to one task, which needs no further shuffle.
-            sums = sum_by_group(batches.join(nodes, keys), [*keys, "centre", "scale", "p2", "u", "w"], SUMS, _at_nodes, keys)
+            sums = batches.join(at, keys).repartition(tasks, *keys).mapInPandas(at_nodes, node_kinds).repartition(*keys).groupBy(*node).agg(*[F.sum(c).alias(c) for c in SUMS])
             listed = sums.groupBy(*keys, "centre", "scale", "p2").agg(F.collect_list(F.struct("u", "w", *SUMS)).alias("nodes"))
             whole = durable(listed.mapInPandas(integrate, kinds))
             # Groups whose search has ended need no places.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkglm.operators.glm import fit_negbin_ml
-from sparkglm.operators.mixed import batch_loglik, fit_nested_intercepts
+from sparkglm.operators.mixed import OUTER, _at_nodes, batch_loglik, fit_nested_intercepts
 from sparkglm.operators.negbin import count_loglik
 from sparkglm.plans.admission_models import admissions_negbin_by_region, admissions_zero_inflation
 from sparkglm.plans.counts import admissions_count_study
@@ -162,3 +162,16 @@ def test_laboratory_names_do_not_matter(spark, tmp_path):
     a, b = ({r.compound: r for r in assay_random_lab_effects(spark, f"{tmp_path}/{f}").collect()} for f in "ab")
     assert a["CX-2"].converged is False and a["CX-2"].beta0 is None and (a["CX-2"].n_labs, a["CX-2"].n_batches) == (1, 2)
     assert a["CX-1"].converged and list(a["CX-1"])[1:7] == pytest.approx(list(b["CX-1"])[1:7], abs=1e-5)
+
+
+def test_sums_at_the_nodes_of_a_cluster():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"lab": ["a", "b", "a", "b", "a"], "x": rng.random(5), "y": [1.0, 0, 3, 7, 2], "m": [4.0, 5, 3, 9, 8], "n": [1, 2, 1, 3, 1]})
+    rows = rows.assign(centre=rows["lab"].map({"a": 0.2, "b": -0.5}), scale=0.7, p0=-0.3, p1=0.9, p2=0.4, p3=0.6)
+    sums = pd.concat(_at_nodes(rows, ["lab"]))
+    assert sums.groupby("lab").size().to_dict() == {"a": OUTER, "b": OUTER}
+    for node in sums.itertuples():
+        own = rows[rows["lab"] == node.lab]
+        eta = (own["p0"] + own["p1"] * own["x"] + own["p2"] * node.u).to_numpy()
+        loglik = batch_loglik(own["y"].to_numpy(), own["m"].to_numpy(), eta, own["p3"].to_numpy())[0]
+        assert node.ll == pytest.approx((own["n"] * loglik).sum())
