@@ -3,7 +3,8 @@
 The classifier is a logistic regression on the presence of hashed words and
 four-byte character grams.  It is fitted on a bounded sample of the labelled
 rows: the grams that go most with a label are selected, weighted, and the scores
-calibrated to probabilities on a quarter of the sample held out for that.
+calibrated to probabilities on a quarter of the sample held out for that.  Grams
+are counted on the executors; the driver gets a bit for each selected one.
 Documents are scored in Arrow batches against fixed thresholds.
 """
 
@@ -11,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sparkglm.llm.tables import durable
 from sparkglm.llm.words import LINE_SEPARATORS, WORD_SEPARATORS, WordBatch, list_rows, sums, text_batches
 
 #: Labelled documents that a classifier is fitted on at most; those with the smallest hashes are taken.
@@ -26,6 +30,8 @@ FEATURES = 1024
 GOOD, TOXIC = 0.5, 0.5
 #: Bytes of text scored at once, in whole texts, and bytes cut into grams at once.
 SCORED_BYTES, GRAM_BYTES = 1 << 19, 1 << 17
+#: Labelled documents whose features are numbers, not bits, at once.
+FITTED_ROWS = 512
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _FILTER_BITS = 22
@@ -108,9 +114,12 @@ def _newton(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, steps: int = 25)
     """Ridge logistic regression."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + penalty * w
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * w, np.diag(penalty)
+        for at in range(0, len(x), FITTED_ROWS):
+            part = x[at : at + FITTED_ROWS].astype(float)
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += part.T @ (p - y[at : at + FITTED_ROWS])
+            curve += (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
@@ -118,30 +127,15 @@ def _newton(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, steps: int = 25)
     return w
 
 
-def fit(ids: np.ndarray, first: np.ndarray, labels: np.ndarray) -> Classifier:
-    """Fit on 0/1 labels of documents, where document i has the distinct features ids[first[i]:first[i + 1]].
+def fit(known: np.ndarray, present: np.ndarray, labels: np.ndarray, held: np.ndarray) -> Classifier:
+    """Fit on 0/1 labels of documents, where present[i, j] tells whether document i has the feature known[j].
 
-    Constant labels give a constant probability.
+    Documents in `held` only calibrate.  Without features the probability is constant.
     """
-    n = len(labels)
-    prior = np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5))
-    if not 2 <= labels.sum() <= n - 2:
-        return Classifier(np.zeros(1, np.uint32), np.zeros(1), 0.0, float(prior))
-    held = np.arange(n) % 4 == 3
-    sizes = np.diff(first)
-    known, counts = np.unique(ids[np.repeat(~held, sizes)], return_counts=True)
-    of_label, times = np.unique(ids[np.repeat(~held & (labels == 1), sizes)], return_counts=True)
-    positive = np.zeros(len(known))
-    positive[np.searchsorted(known, of_label)] = times
-    share = labels[~held].mean()
-    # Standardised excess of positive documents; the small constant keeps rare grams from leading.
-    excess = (positive - counts * share) / np.sqrt(counts * share * (1 - share) + 1)
-    chosen = np.sort(np.argsort(-np.abs(excess), kind="stable")[:FEATURES])
-    known = known[chosen]
-    x = np.zeros((n, len(known) + 1))
-    for i in range(n):
-        x[i, :-1] = np.isin(known, ids[first[i] : first[i + 1]])
-    x[:, -1] = 1
+    if not len(known):
+        n = len(labels)
+        return Classifier(np.zeros(1, np.uint32), np.zeros(1), 0.0, float(np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5))))
+    x = np.concatenate([present, np.ones((len(present), 1), present.dtype)], axis=1)
     penalty = np.full(x.shape[1], 1.0)
     penalty[-1] = 1e-3
     w = _newton(x[~held], labels[~held].astype(float), penalty)
@@ -161,22 +155,64 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch([batch.column(c).slice(row, len(offsets) - 1) if c != 1 else ids for c in range(4)], names=["doc_id", "ids", "quality", "toxic"])
 
 
+def _leading_features(rows: DataFrame, shares: dict[str, float]) -> dict[str, np.ndarray]:
+    """The `FEATURES` features that go most with each label, sorted, from the label's share of `rows`."""
+    counts = rows.select(F.explode("ids").alias("id"), *shares).groupBy("id").agg(F.count("*").alias("n"), *[F.count_if(F.col(c) == 1).alias(c) for c in shares])
+    counts = counts.withColumn("id", F.col("id").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    leading = []
+    for label, share in shares.items():
+        # Standardised excess of positive documents; the small constant keeps rare grams from leading.
+        excess = (F.col(label) - F.col("n") * F.lit(share)) / F.sqrt(F.col("n") * F.lit(share) * F.lit(1 - share) + 1)
+        leading.append(counts.orderBy(F.abs(excess).desc(), "id").limit(FEATURES).select(F.lit(label).alias("label"), "id"))
+    got = reduce(DataFrame.unionByName, leading).toArrow()
+    return {label: np.sort(got.filter(pc.field("label") == label)["id"].to_numpy()).astype(np.uint32) for label in shares}
+
+
+def _present(known: np.ndarray):
+    """For each row, a bit for each of the sorted features `known`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.list_flatten(batch.column(1)).to_numpy(zero_copy_only=False).view(np.uint32)
+            place = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+            hit = known[place] == ids
+            bits = np.zeros((batch.num_rows, len(known)), bool)
+            bits[pc.list_parent_indices(batch.column(1)).to_numpy()[hit], place[hit]] = True
+            yield pa.record_batch({"row": batch.column(0), "bits": pa.array([line.tobytes() for line in np.packbits(bits, axis=1)], pa.binary())})
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Classifier, Classifier]:
     """Classifiers of good quality and of toxicity from labelled documents.
 
     `labels` has doc_id, quality and toxic (0 or 1).  At most `rows` labelled
-    documents are used, chosen by a hash of doc_id, and only their feature ids
-    reach the driver.  Rows with a NULL label or without a document are skipped.
+    documents are used, chosen by a hash of doc_id, and only bits for the selected
+    features reach the driver.  Rows with a NULL label or without a document are skipped.
     """
     sample = labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "toxic").limit(rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    got = texts.select("doc_id", "text", "quality", "toxic").mapInArrow(_training_features, "doc_id long, ids array<int>, quality int, toxic int").toArrow().sort_by([("doc_id", "ascending")])
-    ids = got["ids"].combine_chunks()
-    if not len(ids):
-        ids = pa.array([[]], pa.list_(pa.int32()))[:0]
-    first, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).view(np.uint32)
-    return fit(flat, first, got["quality"].to_numpy()), fit(flat, first, got["toxic"].to_numpy())
+    found = durable(texts.select("doc_id", "text", "quality", "toxic").mapInArrow(_training_features, "doc_id long, ids array<int>, quality int, toxic int"))
+    found = found.withColumn("row", F.monotonically_increasing_id())
+    listed = found.select("doc_id", "row", "quality", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
+    n, row = len(listed), listed["row"].to_numpy()
+    held = np.arange(n) % 4 == 3
+    marks = {c: listed[c].to_numpy() for c in ("quality", "toxic")}
+    shares = {c: float(y[~held].mean()) for c, y in marks.items() if 2 <= y.sum() <= n - 2}
+    known = dict.fromkeys(marks, np.zeros(0, np.uint32))
+    if shares:
+        apart = docs.sparkSession.createDataFrame(pa.table({"row": row[held]}))
+        known |= _leading_features(found.join(F.broadcast(apart), "row", "left_anti"), shares)
+    every = np.unique(np.concatenate(list(known.values())))
+    bits = np.zeros((n, -(-len(every) // 8)), np.uint8)
+    if len(every):
+        got = found.select("row", "ids").mapInArrow(_present(every), "row long, bits binary").toArrow()
+        order = np.argsort(row)
+        bits[order[np.searchsorted(row[order], got["row"].to_numpy())]] = np.frombuffer(b"".join(got["bits"].to_pylist()), np.uint8).reshape(n, -1)
+    present = np.unpackbits(bits, axis=1)
+    good, toxic = (fit(known[c], present[:, np.searchsorted(every, known[c])], y, held) for c, y in marks.items())
+    return good, toxic
 
 
 def verdicts(texts: pa.Array, good: Classifier, toxic: Classifier) -> pa.RecordBatch:

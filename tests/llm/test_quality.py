@@ -54,6 +54,21 @@ def test_held_out_accuracy(spark, data_root, classifiers):
     assert sum(r.p_toxic >= 0.5 for r in toxic) > 0.8 * len(toxic)
 
 
+def test_training_sends_little_to_the_driver(spark, monkeypatch):
+    # Made-up words, a new one at nearly every place, so that texts have thousands of features each.
+    rng = random.Random(5)
+    rows = [(i, " ".join(["river stone garden winter letter market" if i % 2 else "$$$ ### buy now click here", *(f"{rng.randrange(1 << 40):x}" for _ in range(400))])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sent, collect = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda self: sent.append(collect(self)) or sent[-1])
+    classifiers = train(docs, spark.createDataFrame([(i, i % 2, 0) for i in range(200)], "doc_id long, quality int, toxic int"))
+    # A few numbers and a bit for each selected feature, not the features of the texts.
+    assert 0 < sum(t.nbytes for t in sent) < 200 * 400
+    monkeypatch.undo()
+    got = judge_quality(docs, classifiers).collect()
+    assert all((r.p_good >= 0.5) == (r.doc_id % 2 == 1) for r in got)
+
+
 def test_training_without_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
